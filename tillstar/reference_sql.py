@@ -1,0 +1,65 @@
+"""Plain-SQL statements of what the warehouse queries return.
+
+Each ``.sql`` file beside a query's code states one relation over the raw
+tables (``web_order_feed``, ``pos_receipt_feed``, ``product_catalog``) or over
+other named relations. :func:`statement` inlines the upstream relations as
+common table expressions, so the result is one self-contained statement that
+any SQL engine with views of the raw tables (DuckDB in the tests) can run to
+cross-check the Spark jobs.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+from importlib import resources
+
+from tillstar import config
+
+# relation -> (package holding its .sql file, relations it reads)
+RELATIONS: dict[str, tuple[str, tuple[str, ...]]] = {
+    "silver_web_sales": ("tillstar.operators", ()),
+    "silver_pos_sales": ("tillstar.operators", ()),
+    "conformed_sales": ("tillstar.operators", ("silver_web_sales", "silver_pos_sales")),
+    "fact_sales": ("tillstar.operators", ("conformed_sales",)),
+    "dim_customers": ("tillstar.operators", ("conformed_sales",)),
+    "dim_products": ("tillstar.operators", ("conformed_sales",)),
+    "daily_channel_performance": ("tillstar.operators", ("fact_sales",)),
+}
+
+
+def register(name: str, package: str, reads: tuple[str, ...]) -> None:
+    """Declare another relation whose statement lives in ``package/<name>.sql``."""
+    RELATIONS[name] = (package, reads)
+
+
+def sql_text(name: str) -> str:
+    """The body of one relation's ``.sql`` file."""
+    package, _ = RELATIONS[name]
+    return resources.files(package).joinpath(f"{name}.sql").read_text()
+
+
+def _upstream(name: str, seen: list[str]) -> None:
+    for dep in RELATIONS[name][1]:
+        if dep not in seen:
+            _upstream(dep, seen)
+            seen.append(dep)
+
+
+def statement(name: str, as_of: _dt.datetime | None = None, params: dict[str, str] | None = None) -> str:
+    """One self-contained statement computing relation ``name``."""
+    as_of = as_of or config.DEFAULT_AS_OF
+    values = {"as_of": f"'{as_of.strftime('%Y-%m-%d %H:%M:%S')}'"}
+    values.update(params or {})
+    deps: list[str] = []
+    _upstream(name, deps)
+
+    def body(rel: str) -> str:
+        text = "\n".join(line for line in sql_text(rel).splitlines() if not line.startswith("--"))
+        for key, value in values.items():
+            text = text.replace(f":{key}", value)
+        return text.strip().rstrip(";")
+
+    if not deps:
+        return body(name)
+    ctes = ",\n".join(f"{dep} AS (\n{body(dep)}\n)" for dep in deps)
+    return f"WITH {ctes}\n{body(name)}"
