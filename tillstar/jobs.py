@@ -10,16 +10,23 @@ store under the cluster's shared work folder) and return the stored rows.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.operators import cleansing, marts
+from tillstar.operators import catalog, cleansing, marts, profiling, quality, reconcile, reports, segments
+from tillstar.plans import exports, incremental, warehouse
 from tillstar.session import new_run_folder
 from tillstar.sources import feeds
 from tillstar.sources.tables import TableStore, publish_view
 
 AsOf = _dt.datetime | None
 
+# Landing-time cut-off of the late-data report when none is given: rows that
+# land in the last month of the year are treated as late.
+DEFAULT_RESTATEMENT_CUTOFF = _dt.datetime(2025, 12, 1, 0, 0, 0)
+
 
 def _store(spark: SparkSession, store_root: str | None) -> TableStore:
     return TableStore(spark, store_root or new_run_folder(spark, "warehouse"))
@@ -83,3 +90,287 @@ def daily_channel_performance(
     """The daily mart, written to table ``gold_daily_channel_performance``."""
     df = marts.daily_channel_performance(marts.fact_sales(_conformed(spark, folder, as_of)))
     return _store(spark, store_root).publish_table(df, "gold_daily_channel_performance")
+
+
+# -- gold relations from raw ----------------------------------------------------
+def _gold(spark: SparkSession, folder: str, as_of: AsOf) -> dict[str, DataFrame]:
+    conformed = _conformed(spark, folder, as_of)
+    fact = marts.fact_sales(conformed)
+    return {
+        "conformed": conformed,
+        "fact": fact,
+        "customers": marts.dim_customers(conformed),
+        "products": marts.dim_products(conformed),
+        "mart": marts.daily_channel_performance(fact),
+    }
+
+
+def _fact(spark: SparkSession, folder: str, as_of: AsOf) -> DataFrame:
+    return marts.fact_sales(_conformed(spark, folder, as_of))
+
+
+def _mart(spark: SparkSession, folder: str, as_of: AsOf) -> DataFrame:
+    return marts.daily_channel_performance(_fact(spark, folder, as_of))
+
+
+def _customers(spark: SparkSession, folder: str, as_of: AsOf) -> DataFrame:
+    return marts.dim_customers(_conformed(spark, folder, as_of))
+
+
+def _products(spark: SparkSession, folder: str, as_of: AsOf) -> DataFrame:
+    return marts.dim_products(_conformed(spark, folder, as_of))
+
+
+# -- full build and checks -----------------------------------------------------
+def build_warehouse(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
+    """Full refresh of every warehouse table, then the 39 checks; returns the check report."""
+    web, pos = feeds.read_feeds(spark, folder)
+    return warehouse.build_warehouse(spark, web, pos, _store(spark, store_root), as_of)
+
+
+def quality_report(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
+    """Build the warehouse, then evaluate the 39 checks over the stored tables."""
+    store = _store(spark, store_root)
+    build_warehouse(spark, folder, as_of, store.root)
+    names = [
+        warehouse.SILVER_WEB, warehouse.SILVER_POS, warehouse.CONFORMED, warehouse.FACT,
+        warehouse.DIM_CUSTOMERS, warehouse.DIM_PRODUCTS, warehouse.DAILY_MART,
+    ]
+    return quality.quality_report({n: store.read(n) for n in names})
+
+
+def nonpositive_amount_sales(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Fact rows whose amount is zero or negative (the custom amount check)."""
+    return quality.check_positive_amount(_fact(spark, folder, as_of))
+
+
+# -- catalogue, profiling and reconciliation -------------------------------------
+def catalog_orphan_sales(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Fact rows whose product id is missing from the product master."""
+    return catalog.catalog_orphan_sales(_fact(spark, folder, as_of), feeds.read_catalog_in(spark, folder))
+
+
+def harmonized_category_revenue(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Revenue per catalogue web category, both channels under one label."""
+    return catalog.harmonized_category_revenue(_fact(spark, folder, as_of), feeds.read_catalog_in(spark, folder))
+
+
+def price_band_outliers(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Sales priced outside the catalogue band of their product."""
+    return catalog.price_band_outliers(_fact(spark, folder, as_of), feeds.read_catalog_in(spark, folder))
+
+
+def raw_feed_profile(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Volumes, ids, repeats and fault counts of the raw feeds."""
+    web, pos = feeds.read_feeds(spark, folder)
+    return profiling.raw_feed_profile(web, pos, as_of)
+
+
+def duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ids on more than one feed row, with row and version counts."""
+    web, pos = feeds.read_feeds(spark, folder)
+    return profiling.duplicate_order_ids(web, pos)
+
+
+def country_value_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw country values outside the accepted codes, per channel."""
+    web, pos = feeds.read_feeds(spark, folder)
+    return profiling.country_value_violations(web, pos)
+
+
+def rejected_sales(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
+    """Raw rows that never reach silver, with the reason; written to table ``rejected_sales``."""
+    web, pos = feeds.read_feeds(spark, folder)
+    df = profiling.rejected_sales(feeds.with_row_identity(web), feeds.with_row_identity(pos), as_of)
+    return _store(spark, store_root).publish_table(df, "rejected_sales")
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
+    """Revenue and units of the fact, both dimensions and the mart, from a fresh build."""
+    store = _store(spark, store_root)
+    build_warehouse(spark, folder, as_of, store.root)
+    return reconcile.revenue_reconciliation(
+        store.read(warehouse.FACT),
+        store.read(warehouse.DIM_CUSTOMERS),
+        store.read(warehouse.DIM_PRODUCTS),
+        store.read(warehouse.DAILY_MART),
+    )
+
+
+def late_row_restatements(
+    spark: SparkSession, folder: str, cutoff: _dt.datetime = DEFAULT_RESTATEMENT_CUTOFF, as_of: AsOf = None
+) -> DataFrame:
+    """Mart groups that change once rows landed after ``cutoff`` are counted."""
+    web, pos = feeds.read_feeds(spark, folder)
+    return reconcile.late_row_restatements(web, pos, cutoff, as_of)
+
+
+# -- other marts -------------------------------------------------------------
+def store_daily_sales(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Daily sales per store from clean receipts."""
+    pos = feeds.read_pos_feed(spark, feeds.table_path(folder, feeds.POS_FEED_TABLE))
+    return marts.store_daily_sales(cleansing.silver_pos(cleansing.bronze_pos(pos, as_of), as_of))
+
+
+def order_status_revenue(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Sales per channel and order status, cancelled and returned included."""
+    return marts.order_status_revenue(_fact(spark, folder, as_of))
+
+
+def approx_daily_unique_customers(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Sketch-estimated distinct customers per mart group."""
+    return marts.approx_daily_unique_customers(_fact(spark, folder, as_of))
+
+
+def customer_rfm_segments(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Recency, frequency and monetary scores and segment per customer."""
+    return segments.customer_rfm_segments(_customers(spark, folder, as_of), as_of)
+
+
+# -- dashboard and static report ---------------------------------------------
+def daily_mart_sorted(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The daily mart, newest date first."""
+    return reports.daily_mart_sorted(_mart(spark, folder, as_of))
+
+
+def dashboard_daily_kpis(
+    spark: SparkSession, folder: str, channel: str | None = None, country: str | None = None, as_of: AsOf = None
+) -> DataFrame:
+    """Trend rows of a dashboard slice, oldest date first."""
+    return reports.dashboard_daily_kpis(_mart(spark, folder, as_of), channel, country)
+
+
+def executive_kpis(
+    spark: SparkSession, folder: str, channel: str | None = None, country: str | None = None, as_of: AsOf = None
+) -> DataFrame:
+    """Headline KPIs of a dashboard slice."""
+    return reports.executive_kpis(_mart(spark, folder, as_of), channel, country)
+
+
+def tier_channel_summary(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Customers and lifetime spend per tier and preferred channel."""
+    return reports.tier_channel_summary(_customers(spark, folder, as_of))
+
+
+def product_performance(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Products by revenue, highest first."""
+    return reports.product_performance(_products(spark, folder, as_of))
+
+
+def top_products(spark: SparkSession, folder: str, k: int = 10, as_of: AsOf = None) -> DataFrame:
+    """The ``k`` best-selling products by revenue."""
+    return reports.top_products(_products(spark, folder, as_of), k)
+
+
+def category_summary(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Revenue and units per product-dimension category."""
+    return reports.category_summary(_products(spark, folder, as_of))
+
+
+def tier_distribution(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Customers per tier."""
+    return reports.tier_distribution(_customers(spark, folder, as_of))
+
+
+def tier_share(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Each tier's percentage of all customers."""
+    return reports.tier_share(_customers(spark, folder, as_of))
+
+
+def country_revenue(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Revenue per country, highest first."""
+    return reports.country_revenue(_mart(spark, folder, as_of))
+
+
+def filter_options(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Channel and country values offered by the dashboard filters."""
+    return reports.filter_options(_mart(spark, folder, as_of))
+
+
+def daily_revenue_trend(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Revenue per date and channel, oldest first."""
+    return reports.daily_revenue_trend(_mart(spark, folder, as_of))
+
+
+def static_report(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The four panels of the static report as one long table."""
+    gold = _gold(spark, folder, as_of)
+    return reports.static_report(gold["mart"], gold["products"], gold["customers"])
+
+
+# -- incremental, exports ------------------------------------------------------
+def incremental_sales_upsert(
+    spark: SparkSession,
+    folder: str,
+    boundaries: list[_dt.datetime] | None = None,
+    as_of: AsOf = None,
+    store_root: str | None = None,
+    buckets: int = 64,
+) -> DataFrame:
+    """Merge the feeds into stored clean sales batch by batch (monthly by default).
+
+    Batches already committed in the store are skipped, so rerunning after a
+    stop resumes where the last committed batch ended.
+    """
+    web, pos = feeds.read_feeds(spark, folder)
+    if boundaries is None:
+        boundaries = monthly_boundaries(web, pos)
+    store = incremental.SalesMergeStore(spark, store_root or new_run_folder(spark, "upsert"), buckets, as_of)
+    return incremental.incremental_sales_upsert(store, web, pos, boundaries)
+
+
+def monthly_boundaries(web: DataFrame, pos: DataFrame) -> list[_dt.datetime]:
+    """Month starts from the first landing month to just after the last landed row."""
+    span = (
+        web.select("landed_at")
+        .unionByName(pos.select("landed_at"))
+        .agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi"))
+        .first()
+    )
+    if span["lo"] is None:
+        return [_dt.datetime(1970, 1, 1)]
+    cuts = []
+    year, month = span["lo"].year, span["lo"].month
+    while True:
+        month += 1
+        if month == 13:
+            year, month = year + 1, 1
+        cut = _dt.datetime(year, month, 1)
+        cuts.append(cut)
+        if cut > span["hi"]:
+            return cuts
+
+
+def web_csv_roundtrip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Export the web feed as headered CSV and read it back with the declared schema."""
+    web = feeds.read_web_feed(spark, feeds.table_path(folder, feeds.WEB_FEED_TABLE))
+    return exports.web_csv_roundtrip(spark, web, target or new_run_folder(spark, "csv"))
+
+
+def pos_csv_roundtrip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Export the receipt feed as headered CSV and read it back with the declared schema."""
+    pos = feeds.read_pos_feed(spark, feeds.table_path(folder, feeds.POS_FEED_TABLE))
+    return exports.pos_csv_roundtrip(spark, pos, target or new_run_folder(spark, "csv"))
+
+
+def gold_jdbc_export(
+    spark: SparkSession,
+    folder: str,
+    url: str | None = None,
+    options: dict[str, str] | None = None,
+    as_of: AsOf = None,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Publish the fact, both dimensions and the mart to a database and verify them.
+
+    Without a ``url`` the tables go to a private in-memory Derby database
+    embedded in this process (no server), which is enough to verify the round
+    trip; pass a real database URL and driver options to publish.
+    """
+    store = _store(spark, store_root)
+    build_warehouse(spark, folder, as_of, store.root)
+    if url is None:
+        url = f"jdbc:derby:memory:tillstar_{uuid.uuid4().hex};create=true"
+        options = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", **(options or {})}
+    tables = {n: store.read(n) for n in (warehouse.FACT, warehouse.DIM_CUSTOMERS, warehouse.DIM_PRODUCTS, warehouse.DAILY_MART)}
+    return exports.gold_jdbc_export(spark, tables, url, options)

@@ -147,15 +147,19 @@ def order_status_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_unique_customers(fact: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per mart group with a HyperLogLog++ sketch.
-
-    The sketch merges associatively, so the estimate does not depend on how
-    rows are partitioned or ordered, and its state per group is a fixed few
-    kilobytes however many customers the group has.
+def approx_daily_unique_customers(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per mart group, from a mergeable HLL sketch.
+
+    Spark's DataSketches HLL keeps small groups as an exact list of hashed
+    ids and switches to 2^k registers only when a group grows, so small
+    groups are counted exactly and large ones within about
+    ``1.04 / sqrt(2^k)`` relative standard error (0.8% at k=14). Sketches
+    merge associatively, so the estimate does not depend on partitioning or
+    row order, and each group's state is bounded (a few kilobytes) however
+    many customers it has.
     """
     return fact.groupBy("order_date", "sales_channel", "country").agg(
-        F.approx_count_distinct("customer_id", rsd=relative_sd)
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
         .cast("double")
         .alias("approx_unique_customers"),
     )

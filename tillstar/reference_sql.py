@@ -24,6 +24,43 @@ RELATIONS: dict[str, tuple[str, tuple[str, ...]]] = {
     "dim_customers": ("tillstar.operators", ("conformed_sales",)),
     "dim_products": ("tillstar.operators", ("conformed_sales",)),
     "daily_channel_performance": ("tillstar.operators", ("fact_sales",)),
+    "bronze_web": ("tillstar.operators", ()),
+    "bronze_pos": ("tillstar.operators", ()),
+    "daily_mart_sorted": ("tillstar.operators", ("daily_channel_performance",)),
+    "dashboard_daily_kpis": ("tillstar.operators", ("daily_channel_performance",)),
+    "executive_kpis": ("tillstar.operators", ("daily_channel_performance",)),
+    "tier_channel_summary": ("tillstar.operators", ("dim_customers",)),
+    "product_performance": ("tillstar.operators", ("dim_products",)),
+    "top_products": ("tillstar.operators", ("dim_products",)),
+    "category_summary": ("tillstar.operators", ("dim_products",)),
+    "tier_distribution": ("tillstar.operators", ("dim_customers",)),
+    "tier_share": ("tillstar.operators", ("dim_customers",)),
+    "country_revenue": ("tillstar.operators", ("daily_channel_performance",)),
+    "filter_options": ("tillstar.operators", ("daily_channel_performance",)),
+    "daily_revenue_trend": ("tillstar.operators", ("daily_channel_performance",)),
+    "static_report": ("tillstar.operators", ("daily_channel_performance", "dim_products", "dim_customers")),
+    "store_daily_sales": ("tillstar.operators", ("silver_pos_sales",)),
+    "order_status_revenue": ("tillstar.operators", ("fact_sales",)),
+    "nonpositive_amount_sales": ("tillstar.operators", ("fact_sales",)),
+    "catalog_orphan_sales": ("tillstar.operators", ("fact_sales",)),
+    "harmonized_category_revenue": ("tillstar.operators", ("fact_sales",)),
+    "price_band_outliers": ("tillstar.operators", ("fact_sales",)),
+    "revenue_reconciliation": (
+        "tillstar.operators", ("fact_sales", "dim_customers", "dim_products", "daily_channel_performance")
+    ),
+    "approx_daily_unique_customers_exact": ("tillstar.operators", ("fact_sales",)),
+    "raw_feed_profile": ("tillstar.operators", ()),
+    "duplicate_order_ids": ("tillstar.operators", ()),
+    "country_value_violations": ("tillstar.operators", ()),
+    "rejected_sales": ("tillstar.operators", ()),
+    "quality_report": (
+        "tillstar.operators",
+        ("silver_web_sales", "silver_pos_sales", "conformed_sales", "fact_sales", "dim_customers",
+         "dim_products", "daily_channel_performance"),
+    ),
+    "web_csv_roundtrip": ("tillstar.plans", ()),
+    "pos_csv_roundtrip": ("tillstar.plans", ()),
+    "mart_date_backfill": ("tillstar.plans", ("daily_channel_performance",)),
 }
 
 

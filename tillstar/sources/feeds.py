@@ -56,3 +56,15 @@ def read_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def read_catalog_in(spark: SparkSession, folder: str) -> DataFrame:
     """The product master from a folder of tables."""
     return read_catalog(spark, table_path(folder, CATALOG_TABLE))
+
+
+def with_row_identity(df: DataFrame, name: str = "_row_id") -> DataFrame:
+    """Add a unique, deterministic identity per row of a file-backed feed.
+
+    The identity is the source file and the row's position in it, taken from
+    the file-source metadata: it survives recomputation after a lost
+    executor, and needs no shuffle or ranking to assign.
+    """
+    return df.withColumn(
+        name, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    )
