@@ -1,0 +1,57 @@
+"""Each query equals its plain-SQL statement, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import os
+from collections import Counter
+
+import duckdb
+import pytest
+
+from tillstar import jobs, reference_sql
+
+# Queries compared as multisets of rows; ordered ones are also compared in order.
+UNORDERED = [
+    "bronze_web", "bronze_pos", "silver_web_sales", "silver_pos_sales", "conformed_sales", "fact_sales",
+    "dim_customers", "dim_products", "daily_channel_performance", "catalog_orphan_sales", "rejected_sales",
+    "raw_feed_profile", "harmonized_category_revenue", "price_band_outliers", "store_daily_sales",
+    "order_status_revenue", "executive_kpis", "tier_channel_summary", "tier_distribution", "tier_share",
+    "filter_options", "static_report", "duplicate_order_ids", "country_value_violations",
+    "nonpositive_amount_sales", "web_csv_roundtrip", "pos_csv_roundtrip",
+]
+ORDERED = ["daily_mart_sorted", "product_performance", "top_products", "category_summary", "country_revenue",
+           "daily_revenue_trend"]
+FOLDERS = ["sf0.001", "odd"]
+
+
+def _duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in ("web_order_feed", "pos_receipt_feed", "product_catalog"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(folder, t)}.parquet'")
+    return con
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def tables(request, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} not present")
+    return folder, _duck(folder)
+
+
+@pytest.mark.parametrize("name", UNORDERED + ORDERED)
+def test_query_matches_statement(spark, tables, name):
+    folder, con = tables
+    got = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
+    expected = [tuple(r) for r in con.execute(reference_sql.statement(name)).fetchall()]
+    assert Counter(got) == Counter(expected)
+    if name in ORDERED:
+        assert got == expected
+
+
+def test_approx_unique_customers_within_five_percent(spark, tables):
+    folder, con = tables
+    exact = {r[:3]: r[3] for r in con.execute(reference_sql.statement("approx_daily_unique_customers_exact")).fetchall()}
+    got = {tuple(r)[:3]: r[3] for r in jobs.approx_daily_unique_customers(spark, folder).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)

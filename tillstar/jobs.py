@@ -306,21 +306,25 @@ def incremental_sales_upsert(
     as_of: AsOf = None,
     store_root: str | None = None,
     buckets: int = 64,
+    months_per_batch: int = 3,
 ) -> DataFrame:
-    """Merge the feeds into stored clean sales batch by batch (monthly by default).
+    """Merge the feeds into stored clean sales batch by batch (quarterly by default).
 
     Batches already committed in the store are skipped, so rerunning after a
     stop resumes where the last committed batch ended.
     """
     web, pos = feeds.read_feeds(spark, folder)
     if boundaries is None:
-        boundaries = monthly_boundaries(web, pos)
+        boundaries = landing_boundaries(web, pos, months_per_batch)
     store = incremental.SalesMergeStore(spark, store_root or new_run_folder(spark, "upsert"), buckets, as_of)
     return incremental.incremental_sales_upsert(store, web, pos, boundaries)
 
 
-def monthly_boundaries(web: DataFrame, pos: DataFrame) -> list[_dt.datetime]:
-    """Month starts from the first landing month to just after the last landed row."""
+def landing_boundaries(web: DataFrame, pos: DataFrame, months: int = 1) -> list[_dt.datetime]:
+    """Month starts, every ``months`` months, from the first landing to just past the last.
+
+    Only the earliest and latest landing times reach the driver.
+    """
     span = (
         web.select("landed_at")
         .unionByName(pos.select("landed_at"))
@@ -332,9 +336,9 @@ def monthly_boundaries(web: DataFrame, pos: DataFrame) -> list[_dt.datetime]:
     cuts = []
     year, month = span["lo"].year, span["lo"].month
     while True:
-        month += 1
-        if month == 13:
-            year, month = year + 1, 1
+        month += months
+        while month > 12:
+            year, month = year + 1, month - 12
         cut = _dt.datetime(year, month, 1)
         cuts.append(cut)
         if cut > span["hi"]:
