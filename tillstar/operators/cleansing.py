@@ -32,8 +32,8 @@ from tillstar.operators.dedup import keep_latest
 
 AsOf = _dt.datetime | str | None
 
-WEB_ORDER_BY_NEWEST = ["order_date", "landed_at", "_loaded_at"]
-POS_ORDER_BY_NEWEST = ["sale_datetime", "landed_at", "_loaded_at"]
+WEB_ORDER_BY_NEWEST = ["order_date", "landed_at"]
+POS_ORDER_BY_NEWEST = ["sale_datetime", "landed_at"]
 AUDIT_COLUMNS = {"landed_at", "_loaded_at"}
 
 

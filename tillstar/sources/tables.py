@@ -68,8 +68,9 @@ class TableStore:
 
     def publish_table(self, df: DataFrame, name: str) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the stored rows."""
-        self.publish({name: df})
-        return self.read(name)
+        location = self.write_version(df, name)
+        self.commit({name: location})
+        return self.spark.read.parquet(location)
 
     def current_locations(self) -> dict[str, str]:
         """Folder of the current version of every committed table."""
