@@ -49,6 +49,14 @@ def test_query_matches_statement(spark, tables, name):
         assert got == expected
 
 
+def test_late_row_restatements(spark, tables):
+    folder, con = tables
+    cutoff = jobs.DEFAULT_RESTATEMENT_CUTOFF
+    sql = reference_sql.statement("late_row_restatements", params={"cutoff": f"'{cutoff:%Y-%m-%d %H:%M:%S}'"})
+    got = [tuple(r) for r in jobs.late_row_restatements(spark, folder, cutoff).collect()]
+    assert Counter(got) == Counter(tuple(r) for r in con.execute(sql).fetchall())
+
+
 def test_approx_unique_customers_within_five_percent(spark, tables):
     folder, con = tables
     exact = {r[:3]: r[3] for r in con.execute(reference_sql.statement("approx_daily_unique_customers_exact")).fetchall()}

@@ -11,6 +11,7 @@ cross-check the Spark jobs.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from importlib import resources
 
 from tillstar import config
@@ -64,6 +65,27 @@ RELATIONS: dict[str, tuple[str, tuple[str, ...]]] = {
 }
 
 
+# Relations that are another relation's statement over renamed inputs:
+# name -> (base relation, {input table: replacement relation}).
+VARIANTS: dict[str, tuple[str, dict[str, str]]] = {
+    "daily_channel_performance_landed_by_cutoff": (
+        "daily_channel_performance",
+        {"web_order_feed": "web_landed_by_cutoff", "pos_receipt_feed": "pos_landed_by_cutoff"},
+    ),
+}
+RELATIONS.update(
+    {
+        "web_landed_by_cutoff": ("tillstar.operators", ()),
+        "pos_landed_by_cutoff": ("tillstar.operators", ()),
+        "late_row_restatements": (
+            "tillstar.operators",
+            ("web_landed_by_cutoff", "pos_landed_by_cutoff", "daily_channel_performance_landed_by_cutoff",
+             "daily_channel_performance"),
+        ),
+    }
+)
+
+
 def register(name: str, package: str, reads: tuple[str, ...]) -> None:
     """Declare another relation whose statement lives in ``package/<name>.sql``."""
     RELATIONS[name] = (package, reads)
@@ -75,13 +97,25 @@ def sql_text(name: str) -> str:
     return resources.files(package).joinpath(f"{name}.sql").read_text()
 
 
+def _reads(name: str) -> tuple[str, ...]:
+    if name in VARIANTS:
+        return ()
+    return RELATIONS[name][1]
+
+
 def _upstream(name: str, seen: list[str]) -> None:
-    for dep in RELATIONS[name][1]:
+    for dep in _reads(name):
         if dep not in seen:
             _upstream(dep, seen)
             seen.append(dep)
 
 
+def _rename(text: str, names: dict[str, str]) -> str:
+    for old, new in names.items():
+        text = re.sub(rf"\b{re.escape(old)}\b", new, text)
+    return text
+
+
 def statement(name: str, as_of: _dt.datetime | None = None, params: dict[str, str] | None = None) -> str:
     """One self-contained statement computing relation ``name``."""
     as_of = as_of or config.DEFAULT_AS_OF
@@ -96,7 +130,20 @@ def statement(name: str, as_of: _dt.datetime | None = None, params: dict[str, st
             text = text.replace(f":{key}", value)
         return text.strip().rstrip(";")
 
+    def ctes_of(rel: str) -> list[str]:
+        if rel not in VARIANTS:
+            return [f"{rel} AS (\n{body(rel)}\n)"]
+        base, inputs = VARIANTS[rel]
+        chain: list[str] = []
+        _upstream(base, chain)
+        chain.append(base)
+        suffix = "__" + rel
+        names = {**inputs, **{r: r + suffix for r in chain}}
+        out = [f"{r + suffix} AS (\n{_rename(body(r), names)}\n)" for r in chain]
+        out.append(f"{rel} AS (SELECT * FROM {base + suffix})")
+        return out
+
     if not deps:
         return body(name)
-    ctes = ",\n".join(f"{dep} AS (\n{body(dep)}\n)" for dep in deps)
+    ctes = ",\n".join(c for dep in deps for c in ctes_of(dep))
     return f"WITH {ctes}\n{body(name)}"
