@@ -49,7 +49,7 @@ def test_batches_equal_full_rebuild(spark, scratch):
     assert ids["WEB-2"] == 5 and ids["WEB-1"] == 2 and "WEB-9" not in ids
 
     # Repeating a committed batch is skipped and changes nothing.
-    assert store.apply_batch(web, pos, 2, "again") is None
+    assert store.apply_batch(web, pos, 2, "again") is False
     assert _rows(store.read_conformed()) == _rows(expected)
 
 
@@ -58,13 +58,13 @@ def test_stop_before_commit_then_resume(spark, scratch):
     when = golden.LANDED
     store = incremental.SalesMergeStore(spark, scratch, buckets=4, as_of=golden.AS_OF)
     # Simulate a stop after the data folders are written but before the commit.
-    original = store._commit
-    store._commit = lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped"))
+    original = store.tables.commit
+    store.tables.commit = lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped"))
     try:
         store.apply_batch(web, pos, 0, str(when))
     except RuntimeError:
         pass
-    store._commit = original
+    store.tables.commit = original
     assert store.read_conformed().count() == 0
     final = incremental.incremental_sales_upsert(store, web, pos, [when])
     assert _rows(final) == _rows(cleansing.conformed_from_raw(web, pos, golden.AS_OF))
