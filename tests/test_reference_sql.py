@@ -63,3 +63,22 @@ def test_approx_unique_customers_within_five_percent(spark, tables):
     got = {tuple(r)[:3]: r[3] for r in jobs.approx_daily_unique_customers(spark, folder).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_monthly_rollup(spark, tables):
+    folder, con = tables
+    exact = {
+        tuple(r[:3]): tuple(r[3:])
+        for r in con.execute(
+            "WITH f AS (" + reference_sql.statement("fact_sales") + ") "
+            "SELECT date_trunc('month', order_date)::DATE, sales_channel, country, count(order_id), "
+            "count(DISTINCT customer_id), sum(quantity), CAST(sum(total_amount) AS DECIMAL(18, 2)) "
+            "FROM f GROUP BY ALL"
+        ).fetchall()
+    }
+    got = {tuple(r[:3]): r for r in jobs.monthly_channel_performance(spark, folder).collect()}
+    assert got.keys() == exact.keys()
+    for key, row in got.items():
+        orders, customers, units, revenue = exact[key]
+        assert (row["total_orders"], row["total_units_sold"], row["total_revenue"]) == (orders, units, revenue)
+        assert abs(row["approx_unique_customers"] - customers) <= 0.05 * customers

@@ -129,14 +129,14 @@ def build_warehouse(spark: SparkSession, folder: str, as_of: AsOf = None, store_
 
 
 def quality_report(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
-    """Build the warehouse, then evaluate the 39 checks over the stored tables."""
+    """The 39 checks evaluated over freshly built silver and gold tables.
+
+    The build evaluates them over the new tables before committing and stores
+    the report with them; this returns that stored report.
+    """
     store = _store(spark, store_root)
     build_warehouse(spark, folder, as_of, store.root)
-    names = [
-        warehouse.SILVER_WEB, warehouse.SILVER_POS, warehouse.CONFORMED, warehouse.FACT,
-        warehouse.DIM_CUSTOMERS, warehouse.DIM_PRODUCTS, warehouse.DAILY_MART,
-    ]
-    return quality.quality_report({n: store.read(n) for n in names})
+    return store.read(warehouse.QUALITY)
 
 
 def nonpositive_amount_sales(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
@@ -217,6 +217,11 @@ def order_status_revenue(spark: SparkSession, folder: str, as_of: AsOf = None) -
     return marts.order_status_revenue(_fact(spark, folder, as_of))
 
 
+def monthly_channel_performance(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Monthly rollup of the daily mart, unique customers merged from daily sketches."""
+    return marts.monthly_channel_performance(_fact(spark, folder, as_of))
+
+
 def approx_daily_unique_customers(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Sketch-estimated distinct customers per mart group."""
     return marts.approx_daily_unique_customers(_fact(spark, folder, as_of))

@@ -163,3 +163,49 @@ def approx_daily_unique_customers(fact: DataFrame, lg_config_k: int = 14) -> Dat
         .cast("double")
         .alias("approx_unique_customers"),
     )
+
+
+def daily_customer_sketches(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per mart group: the day's figures plus a mergeable sketch of its customers.
+
+    Storing the sketch next to the daily mart lets any coarser period be
+    rolled up from the small daily rows, without re-reading the fact.
+    """
+    return fact.groupBy("order_date", "sales_channel", "country").agg(
+        F.count("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        sum_money("total_amount").alias("revenue"),
+        F.hll_sketch_agg("customer_id", lg_config_k).alias("customers_sketch"),
+    )
+
+
+def monthly_channel_performance(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per (month, channel, country): orders, units, revenue, mean sale and unique customers.
+
+    Orders, units and revenue are exact sums of the daily rows. Unique
+    customers cannot be summed over days (a customer buying on two days would
+    count twice), so the daily HLL sketches are merged with ``hll_union_agg``
+    and estimated: exact for small groups, about 0.8% relative standard
+    error at k=14 for large ones.
+    """
+    daily = daily_customer_sketches(fact, lg_config_k)
+    monthly = daily.groupBy(
+        F.trunc("order_date", "month").alias("month_start"), "sales_channel", "country"
+    ).agg(
+        F.sum("orders").cast("bigint").alias("total_orders"),
+        F.sum("units").cast("bigint").alias("total_units_sold"),
+        sum_money("revenue").alias("total_revenue"),
+        F.sum("rows").alias("_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers_sketch")).cast("double").alias("approx_unique_customers"),
+    )
+    return monthly.select(
+        "month_start",
+        "sales_channel",
+        "country",
+        "total_orders",
+        "approx_unique_customers",
+        "total_units_sold",
+        "total_revenue",
+        ratio_to_cents(F.col("total_revenue"), F.col("_rows")).cast("decimal(10,2)").alias("avg_order_value"),
+    )
