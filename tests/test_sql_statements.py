@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tillstar import jobs, reference_sql
+from tillstar import jobs, sql_statements
 
 # Queries compared as multisets of rows; ordered ones are also compared in order.
 UNORDERED = [
@@ -43,7 +43,7 @@ def tables(request, data_dir):
 def test_query_matches_statement(spark, tables, name):
     folder, con = tables
     got = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
-    expected = [tuple(r) for r in con.execute(reference_sql.statement(name)).fetchall()]
+    expected = [tuple(r) for r in con.execute(sql_statements.statement(name)).fetchall()]
     assert Counter(got) == Counter(expected)
     if name in ORDERED:
         assert got == expected
@@ -52,14 +52,14 @@ def test_query_matches_statement(spark, tables, name):
 def test_late_row_restatements(spark, tables):
     folder, con = tables
     cutoff = jobs.DEFAULT_RESTATEMENT_CUTOFF
-    sql = reference_sql.statement("late_row_restatements", params={"cutoff": f"'{cutoff:%Y-%m-%d %H:%M:%S}'"})
+    sql = sql_statements.statement("late_row_restatements", params={"cutoff": f"'{cutoff:%Y-%m-%d %H:%M:%S}'"})
     got = [tuple(r) for r in jobs.late_row_restatements(spark, folder, cutoff).collect()]
     assert Counter(got) == Counter(tuple(r) for r in con.execute(sql).fetchall())
 
 
 def test_approx_unique_customers_within_five_percent(spark, tables):
     folder, con = tables
-    exact = {r[:3]: r[3] for r in con.execute(reference_sql.statement("approx_daily_unique_customers_exact")).fetchall()}
+    exact = {r[:3]: r[3] for r in con.execute(sql_statements.statement("approx_daily_unique_customers_exact")).fetchall()}
     got = {tuple(r)[:3]: r[3] for r in jobs.approx_daily_unique_customers(spark, folder).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
@@ -70,7 +70,7 @@ def test_monthly_rollup(spark, tables):
     exact = {
         tuple(r[:3]): tuple(r[3:])
         for r in con.execute(
-            "WITH f AS (" + reference_sql.statement("fact_sales") + ") "
+            "WITH f AS (" + sql_statements.statement("fact_sales") + ") "
             "SELECT date_trunc('month', order_date)::DATE, sales_channel, country, count(order_id), "
             "count(DISTINCT customer_id), sum(quantity), CAST(sum(total_amount) AS DECIMAL(18, 2)) "
             "FROM f GROUP BY ALL"
