@@ -1,0 +1 @@
+"""tillstar: a retail sales warehouse (bronze, silver, star schema, checks, reports) on PySpark."""

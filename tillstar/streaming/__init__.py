@@ -1,0 +1 @@
+"""Structured Streaming jobs: feed ingest to bronze and the streaming sales sink."""
