@@ -4,10 +4,12 @@ from tillstar.functions.expressions import (
     as_of_date,
     as_of_timestamp,
     count_text,
+    date_of,
     impute_customer,
     line_amount,
     map_tender,
     mean_money,
+    midnight_timestamp,
     money_text,
     normalize_country,
     ratio_to_cents,
@@ -15,6 +17,7 @@ from tillstar.functions.expressions import (
     sum_money,
     surrogate_key,
     to_cents,
+    to_quantity,
     trim_spaces,
 )
 
@@ -22,10 +25,12 @@ __all__ = [
     "as_of_date",
     "as_of_timestamp",
     "count_text",
+    "date_of",
     "impute_customer",
     "line_amount",
     "map_tender",
     "mean_money",
+    "midnight_timestamp",
     "money_text",
     "normalize_country",
     "ratio_to_cents",
@@ -33,5 +38,6 @@ __all__ = [
     "sum_money",
     "surrogate_key",
     "to_cents",
+    "to_quantity",
     "trim_spaces",
 ]

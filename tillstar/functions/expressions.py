@@ -53,6 +53,21 @@ def normalize_country(col: ColumnLike) -> Column:
     return F.upper(trim_spaces(col))
 
 
+def midnight_timestamp(col: ColumnLike) -> Column:
+    """A date as the zone-free timestamp of its midnight."""
+    return _c(col).cast("timestamp_ntz")
+
+
+def date_of(col: ColumnLike) -> Column:
+    """The calendar date of a zone-free timestamp."""
+    return _c(col).cast("date")
+
+
+def to_quantity(col: ColumnLike) -> Column:
+    """A quantity as a 32-bit integer."""
+    return _c(col).cast("int")
+
+
 def to_cents(col: ColumnLike) -> Column:
     """A decimal rounded half away from zero to two places, as ``decimal(10,2)``."""
     return F.round(_c(col), 2).cast("decimal(10,2)")

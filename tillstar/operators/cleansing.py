@@ -21,11 +21,14 @@ from tillstar import config, schemas
 from tillstar.functions import (
     as_of_date,
     as_of_timestamp,
+    date_of,
     impute_customer,
     line_amount,
     map_tender,
+    midnight_timestamp,
     normalize_country,
     to_cents,
+    to_quantity,
     trim_spaces,
 )
 from tillstar.operators.dedup import keep_latest
@@ -109,13 +112,13 @@ def standardize_web(df: DataFrame, as_of: AsOf = None) -> DataFrame:
     return df.select(
         F.col("order_id"),
         F.col("order_date"),
-        F.col("order_date").cast("timestamp_ntz").alias("transaction_timestamp"),
+        midnight_timestamp("order_date").alias("transaction_timestamp"),
         impute_customer("customer_id", config.GUEST_CUSTOMER).alias("customer_id"),
         trim_spaces("customer_name").alias("customer_name"),
         normalize_country("country").alias("country"),
         F.col("product_id"),
         F.col("category"),
-        F.col("quantity"),
+        to_quantity("quantity").alias("quantity"),
         to_cents("unit_price").alias("unit_price"),
         line_amount("quantity", "unit_price").alias("total_amount"),
         F.col("payment_method"),
@@ -131,13 +134,13 @@ def standardize_pos(df: DataFrame, as_of: AsOf = None) -> DataFrame:
     return df.select(
         F.col("receipt_no").alias("order_id"),
         F.col("sale_datetime").alias("transaction_timestamp"),
-        F.col("sale_datetime").cast("date").alias("order_date"),
+        date_of("sale_datetime").alias("order_date"),
         impute_customer("loyalty_card_no", config.WALK_IN_CUSTOMER).alias("customer_id"),
         F.lit(config.POS_CUSTOMER_NAME).alias("customer_name"),
         normalize_country("country").alias("country"),
         F.col("item_code").alias("product_id"),
         F.col("department").alias("category"),
-        F.col("qty").alias("quantity"),
+        to_quantity("qty").alias("quantity"),
         to_cents("item_price").alias("unit_price"),
         line_amount("qty", "item_price").alias("total_amount"),
         map_tender("tender_type").alias("payment_method"),

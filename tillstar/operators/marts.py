@@ -14,7 +14,7 @@ Where channels mix (a customer or product buying through both), the exact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar import config, schemas
@@ -43,41 +43,65 @@ def customer_tier(total_orders, customer_id):
     )
 
 
-def dim_customers(conformed: DataFrame) -> DataFrame:
-    """Customer dimension: lifetime measures, display name, channel and tier.
+def customer_lifetime() -> list[Column]:
+    """Aggregates of a customer's lifetime: first/last date, orders, units, spend, mean sale.
 
-    The display name is the greatest name in code-point order, except for the
-    two sentinel ids. ``avg_order_value`` is spend over the customer's rows,
-    rounded once. The preferred channel is WEB when web rows are at least the
-    store rows.
+    ``_spend`` and ``_rows`` are kept for the mean, which is rounded once
+    from the exact sum.
     """
-    cid = F.col("customer_id")
-    agg = conformed.groupBy("customer_id").agg(
-        F.max("customer_name").alias("_max_name"),
+    return [
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("quantity").cast("bigint").alias("total_units_purchased"),
         F.sum("total_amount").alias("_spend"),
         F.count(F.lit(1)).alias("_rows"),
+    ]
+
+
+def display_name(customer_id: Column, greatest_name: Column) -> Column:
+    """Fixed names for the sentinel customers, else the greatest name seen."""
+    return (
+        F.when(customer_id == config.GUEST_CUSTOMER, F.lit(config.GUEST_DISPLAY_NAME))
+        .when(customer_id == config.WALK_IN_CUSTOMER, F.lit(config.WALK_IN_DISPLAY_NAME))
+        .otherwise(greatest_name)
+    )
+
+
+def channel_row_counts() -> list[Column]:
+    """Aggregates counting a customer's web and store rows."""
+    return [
         F.count_if(F.col("sales_channel") == config.WEB).alias("_web_rows"),
         F.count_if(F.col("sales_channel") == config.POS).alias("_pos_rows"),
+    ]
+
+
+def preferred_channel(web_rows: Column, pos_rows: Column) -> Column:
+    """WEB when web rows are at least the store rows (ties go to WEB), else POS."""
+    return F.when(web_rows >= pos_rows, F.lit(config.WEB)).otherwise(F.lit(config.POS))
+
+
+def dim_customers(conformed: DataFrame) -> DataFrame:
+    """Customer dimension: lifetime measures, display name, channel and tier.
+
+    One ``groupBy`` computes every measure. The display name is the greatest
+    name in code-point order, except for the two sentinel ids.
+    ``avg_order_value`` is spend over the customer's rows, rounded once.
+    """
+    cid = F.col("customer_id")
+    agg = conformed.groupBy("customer_id").agg(
+        F.max("customer_name").alias("_max_name"), *customer_lifetime(), *channel_row_counts()
     )
     return agg.select(
         cid,
-        F.when(cid == config.GUEST_CUSTOMER, F.lit(config.GUEST_DISPLAY_NAME))
-        .when(cid == config.WALK_IN_CUSTOMER, F.lit(config.WALK_IN_DISPLAY_NAME))
-        .otherwise(F.col("_max_name"))
-        .alias("customer_name"),
+        display_name(cid, F.col("_max_name")).alias("customer_name"),
         "first_order_date",
         "last_order_date",
         "total_orders",
         "total_units_purchased",
         F.col("_spend").cast("decimal(18,2)").alias("lifetime_spend"),
         ratio_to_cents(F.col("_spend"), F.col("_rows")).cast("decimal(10,2)").alias("avg_order_value"),
-        F.when(F.col("_web_rows") >= F.col("_pos_rows"), F.lit(config.WEB))
-        .otherwise(F.lit(config.POS))
-        .alias("preferred_channel"),
+        preferred_channel(F.col("_web_rows"), F.col("_pos_rows")).alias("preferred_channel"),
         customer_tier(F.col("total_orders"), cid).alias("customer_tier"),
     )
 
