@@ -61,10 +61,16 @@ def read_catalog_in(spark: SparkSession, folder: str) -> DataFrame:
 def with_row_identity(df: DataFrame, name: str = "_row_id") -> DataFrame:
     """Add a unique, deterministic identity per row of a file-backed feed.
 
-    The identity is the source file and the row's position in it, taken from
-    the file-source metadata: it survives recomputation after a lost
-    executor, and needs no shuffle or ranking to assign.
+    The identity is the source file (as a 64-bit hash of its path, to keep
+    shuffled rows small) and the row's position in it, taken from the
+    file-source metadata: it survives recomputation after a lost executor,
+    and needs no shuffle or ranking to assign. It only has to tell apart rows
+    of the same order id, for which a path-hash collision at the same row
+    position is not a practical concern.
     """
     return df.withColumn(
-        name, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+        name,
+        F.struct(
+            F.xxhash64(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.row_index").alias("row")
+        ),
     )
