@@ -62,6 +62,9 @@ RELATIONS: dict[str, tuple[str, tuple[str, ...]]] = {
     "web_csv_roundtrip": ("tillstar.plans", ()),
     "pos_csv_roundtrip": ("tillstar.plans", ()),
     "mart_date_backfill": ("tillstar.plans", ("daily_channel_performance",)),
+    "gold_jdbc_export": (
+        "tillstar.plans", ("fact_sales", "dim_customers", "dim_products", "daily_channel_performance")
+    ),
 }
 
 
