@@ -51,3 +51,12 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
             marts.fact_sales(cleansing.conformed_from_raw(w, p))).collect())
 
     assert mart(web, pos) == mart(web.repartition(7), pos.repartition(5).sortWithinPartitions("landed_at"))
+
+
+def test_sketch_estimate_ignores_partitioning_and_order(spark, data_dir):
+    web, pos = feeds.read_feeds(spark, os.path.join(data_dir, "sf0.001"))
+    fact = marts.fact_sales(cleansing.conformed_from_raw(web, pos)).cache()
+    one = marts.approx_daily_unique_customers(fact.coalesce(1))
+    many = marts.approx_daily_unique_customers(fact.repartition(9, "customer_id").sortWithinPartitions("order_id"))
+    assert Counter(tuple(r) for r in one.collect()) == Counter(tuple(r) for r in many.collect())
+    fact.unpersist()
