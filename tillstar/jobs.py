@@ -189,12 +189,8 @@ def revenue_reconciliation(spark: SparkSession, folder: str, as_of: AsOf = None,
     """Revenue and units of the fact, both dimensions and the mart, from a fresh build."""
     store = _store(spark, store_root)
     build_warehouse(spark, folder, as_of, store.root)
-    return reconcile.revenue_reconciliation(
-        store.read(warehouse.FACT),
-        store.read(warehouse.DIM_CUSTOMERS),
-        store.read(warehouse.DIM_PRODUCTS),
-        store.read(warehouse.DAILY_MART),
-    )
+    gold = store.read_many([warehouse.FACT, warehouse.DIM_CUSTOMERS, warehouse.DIM_PRODUCTS, warehouse.DAILY_MART])
+    return reconcile.revenue_reconciliation(*gold.values())
 
 
 def late_row_restatements(
@@ -383,5 +379,5 @@ def gold_jdbc_export(
     if url is None:
         url = f"jdbc:derby:memory:tillstar_{uuid.uuid4().hex};create=true"
         options = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", **(options or {})}
-    tables = {n: store.read(n) for n in (warehouse.FACT, warehouse.DIM_CUSTOMERS, warehouse.DIM_PRODUCTS, warehouse.DAILY_MART)}
+    tables = store.read_many([warehouse.FACT, warehouse.DIM_CUSTOMERS, warehouse.DIM_PRODUCTS, warehouse.DAILY_MART])
     return exports.gold_jdbc_export(spark, tables, url, options)

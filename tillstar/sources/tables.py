@@ -98,6 +98,17 @@ class TableStore:
         """The current rows of table ``name``."""
         return self.spark.read.parquet(self.location(name))
 
+    def read_many(self, names: list[str]) -> dict[str, DataFrame]:
+        """The current rows of several tables, resolved from one read of the manifest.
+
+        Tables committed together are read at the same version.
+        """
+        locations = self.current_locations()
+        missing = [n for n in names if n not in locations]
+        if missing:
+            raise KeyError(f"tables {missing} have not been published under {self.root}")
+        return {n: self.spark.read.parquet(locations[n]) for n in names}
+
     def exists(self, name: str) -> bool:
         return name in self.current_locations()
 
