@@ -68,3 +68,17 @@ def test_stop_before_commit_then_resume(spark, scratch):
     assert store.read_conformed().count() == 0
     final = incremental.incremental_sales_upsert(store, web, pos, [when])
     assert _rows(final) == _rows(cleansing.conformed_from_raw(web, pos, golden.AS_OF))
+
+
+def test_commit_log_snapshots_keep_state(spark, scratch):
+    # Snapshot after every second commit, so reads go through snapshots.
+    web, pos = golden.web_feed(spark), golden.pos_feed(spark)
+    store = incremental.SalesMergeStore(spark, scratch, buckets=3, as_of=golden.AS_OF, snapshot_every=2)
+    bounds = [_dt.datetime(2024, 7, 1), _dt.datetime(2024, 7, 2), _dt.datetime(2024, 7, 3), _dt.datetime(2024, 7, 4)]
+    rows = [r[:-1] + (bounds[i % 4] - _dt.timedelta(hours=1),) for i, r in enumerate(golden.WEB_ROWS)]
+    web = golden.web_feed(spark, rows)
+    final = incremental.incremental_sales_upsert(store, web, pos, bounds)
+    state = store.tables.state()
+    assert state.epoch == 2 and state.last_seq == 3
+    assert _rows(final) == _rows(cleansing.conformed_from_raw(web, pos, golden.AS_OF))
+    assert store.apply_batch(web, pos, 3, "again") is False
