@@ -1,4 +1,4 @@
-"""Join helpers: broadcast a side only when its size is proven small.
+"""Join helpers: broadcast a side only when its size is proven small, split hot keys.
 
 A broadcast copies one side to every executor, so it must never depend on
 data that grows without bound. :func:`broadcast_if_small` counts at most
@@ -10,7 +10,7 @@ partitions of a skewed key).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar import config
@@ -24,3 +24,75 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def hot_keys(df: DataFrame, key: str, top: int = 1000, min_rows: int = 1_000_000) -> list:
+    """The at most ``top`` most frequent values of ``key`` that have ``min_rows`` rows or more.
+
+    Counting is a partial aggregate (a hot value collapses map-side) and the
+    top values come from a per-task top-k, so only ``top`` rows reach the
+    driver. A NULL key counts as one value.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
+    return [r[key] for r in counts.orderBy(F.col("_n").desc()).limit(top).collect()]
+
+
+def _in(col: Column, values: list) -> Column:
+    """Membership that is never NULL: a NULL key is a member only if None is listed."""
+    known = [v for v in values if v is not None]
+    member = F.coalesce(col.isin(*known), F.lit(False)) if known else F.lit(False)
+    return member | col.isNull() if len(known) < len(values) else member
+
+
+def join_splitting_hot_keys(
+    big: DataFrame,
+    small: DataFrame,
+    big_key: str,
+    small_key: str,
+    how: str = "inner",
+    null_safe: bool = False,
+    top: int = 1000,
+    min_rows: int = 1_000_000,
+) -> DataFrame:
+    """``big`` joined to ``small`` on one key, with the hottest keys joined by broadcast.
+
+    Rows of keys that hold a large share of ``big`` would all meet in one
+    task of a shuffle join. Those keys (see :func:`hot_keys`) are joined
+    separately against a broadcast of their ``small`` rows; ``small`` holds
+    one row per key (a dimension, or a keep-newest result), so that broadcast
+    is at most ``top`` rows. All other keys use the ordinary shuffle join. A
+    key is either hot on both sides or on neither, so for inner, left, semi
+    and anti joins the union of the two parts is the plain join.
+    ``null_safe`` matches NULL keys to each other (the NULL group can be hot
+    too). Equal key names join on the column, keeping one copy of it.
+    """
+    def condition(b: DataFrame, s: DataFrame):
+        if null_safe:
+            return b[big_key].eqNullSafe(s[small_key])
+        return big_key if big_key == small_key else b[big_key] == s[small_key]
+
+    hot = hot_keys(big, big_key, top, min_rows)
+    if not hot:
+        return big.join(small, condition(big, small), how)
+    if not null_safe:
+        hot = [v for v in hot if v is not None]
+    is_hot_big, is_hot_small = _in(F.col(big_key), hot), _in(F.col(small_key), hot)
+    big_hot, big_cold = big.where(is_hot_big), big.where(~is_hot_big)
+    small_hot, small_cold = small.where(is_hot_small), small.where(~is_hot_small)
+    hot_part = big_hot.join(F.broadcast(small_hot), condition(big_hot, small_hot), how)
+    cold_part = big_cold.join(small_cold, condition(big_cold, small_cold), how)
+    return hot_part.unionByName(cold_part)
+
+
+def join_dimension(
+    fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", max_rows: int = config.BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Join a fact-like table to a table with one row per ``key``.
+
+    The dimension is broadcast when a bounded count shows it is small;
+    otherwise the join shuffles, with the fact's hottest keys split off and
+    joined by broadcast (see :func:`join_splitting_hot_keys`).
+    """
+    if row_count_at_most(dim, max_rows):
+        return fact.join(F.broadcast(dim), key, how)
+    return join_splitting_hot_keys(fact, dim, key, key, how)

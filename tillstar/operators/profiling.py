@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillstar import config
 from tillstar.functions import as_of_date, as_of_timestamp
 from tillstar.operators import cleansing
+from tillstar.operators.joins import join_splitting_hot_keys
 
 AsOf = _dt.datetime | str | None
 
@@ -152,10 +153,10 @@ def _rejected_one(raw: DataFrame, shape: FeedShape, as_of: AsOf, row_id: str) ->
         F.col(row_id).alias("_w_row"),
         _reason(shape, as_of).alias("_w_reason"),
     )
-    # One winner per id: adaptive execution broadcasts it when its measured
-    # size is small, and otherwise splits the partitions of a hot raw id.
-    joined = raw.select(shape.id, "landed_at", row_id).join(
-        winners, F.col(shape.id).eqNullSafe(F.col("_w_id")), "inner"
+    # One winner per id; the ids carrying most raw rows (the NULL id
+    # included) meet their winners through a broadcast, the rest by shuffle.
+    joined = join_splitting_hot_keys(
+        raw.select(shape.id, "landed_at", row_id), winners, shape.id, "_w_id", "inner", null_safe=True
     )
     reason = F.when(F.col(row_id) != F.col("_w_row"), F.lit("superseded")).otherwise(F.col("_w_reason"))
     return joined.select(
