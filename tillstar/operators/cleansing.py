@@ -59,20 +59,21 @@ def _tie_columns(df: DataFrame, key: str, newest: list[str]) -> list[str]:
     return [c for c in df.columns if c not in skip]
 
 
-def dedup_web(bronze: DataFrame) -> DataFrame:
+def dedup_web(bronze: DataFrame, count_as: str | None = None) -> DataFrame:
     """Newest row per ``order_id``: latest date (NULL latest), then latest landing.
 
     Remaining ties fall to the other raw columns in feed order, ascending with
-    NULLs last, so the result never depends on partitioning.
+    NULLs last, so the result never depends on partitioning. ``count_as``
+    adds each order's raw row count.
     """
     newest = [c for c in WEB_ORDER_BY_NEWEST if c in bronze.columns]
-    return keep_latest(bronze, ["order_id"], newest, _tie_columns(bronze, "order_id", newest))
+    return keep_latest(bronze, ["order_id"], newest, _tie_columns(bronze, "order_id", newest), count_as)
 
 
-def dedup_pos(bronze: DataFrame) -> DataFrame:
+def dedup_pos(bronze: DataFrame, count_as: str | None = None) -> DataFrame:
     """Newest row per ``receipt_no``, ordered as :func:`dedup_web`."""
     newest = [c for c in POS_ORDER_BY_NEWEST if c in bronze.columns]
-    return keep_latest(bronze, ["receipt_no"], newest, _tie_columns(bronze, "receipt_no", newest))
+    return keep_latest(bronze, ["receipt_no"], newest, _tie_columns(bronze, "receipt_no", newest), count_as)
 
 
 def web_validity(as_of: AsOf = None, blocked_country: str = config.WEB_BLOCKED_COUNTRY) -> Column:

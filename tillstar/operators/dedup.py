@@ -68,10 +68,12 @@ def keep_latest(
     keys: Sequence[str],
     newest_first: Sequence[str],
     tie: Sequence[str] | None = None,
+    count_as: str | None = None,
 ) -> DataFrame:
     """One row per ``keys`` value (NULL keys form one group), columns unchanged.
 
-    ``tie`` defaults to every other column in schema order.
+    ``tie`` defaults to every other column in schema order. ``count_as``
+    adds the number of rows each key had, from the same aggregate.
     """
     keys = list(keys)
     newest_first = [c for c in newest_first if c in df.columns]
@@ -80,7 +82,9 @@ def keep_latest(
         tie = [c for c in df.columns if c not in taken]
     carry = [c for c in df.columns if c not in taken and c not in tie]
     best = ordering_struct(df, newest_first, tie, carry)
-    winners = df.groupBy(*keys).agg(F.min(best).alias("_best"))
+    counts = [F.count(F.lit(1)).alias(count_as)] if count_as else []
+    winners = df.groupBy(*keys).agg(F.min(best).alias("_best"), *counts)
     return winners.select(
-        *[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns]
+        *[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns],
+        *([F.col(count_as)] if count_as else []),
     )

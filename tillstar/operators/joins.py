@@ -33,8 +33,14 @@ def hot_keys(df: DataFrame, key: str, top: int = 1000, min_rows: int = 1_000_000
     top values come from a per-task top-k, so only ``top`` rows reach the
     driver. A NULL key counts as one value.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    return [r[key] for r in counts.orderBy(F.col("_n").desc()).limit(top).collect()]
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return top_counted(counts, key, "_n", top, min_rows)
+
+
+def top_counted(counts: DataFrame, key: str, count: str, top: int = 1000, min_rows: int = 1_000_000) -> list:
+    """From (key, count) rows, the at most ``top`` keys with the largest counts of ``min_rows`` or more."""
+    hot = counts.where(F.col(count) >= min_rows).orderBy(F.col(count).desc()).limit(top)
+    return [r[key] for r in hot.select(key).collect()]
 
 
 def _in(col: Column, values: list) -> Column:
@@ -53,6 +59,7 @@ def join_splitting_hot_keys(
     null_safe: bool = False,
     top: int = 1000,
     min_rows: int = 1_000_000,
+    hot: list | None = None,
 ) -> DataFrame:
     """``big`` joined to ``small`` on one key, with the hottest keys joined by broadcast.
 
@@ -65,13 +72,16 @@ def join_splitting_hot_keys(
     and anti joins the union of the two parts is the plain join.
     ``null_safe`` matches NULL keys to each other (the NULL group can be hot
     too). Equal key names join on the column, keeping one copy of it.
+    ``hot`` passes hot keys already known (for example from an aggregate
+    that counted rows per key anyway), saving the counting pass.
     """
     def condition(b: DataFrame, s: DataFrame):
         if null_safe:
             return b[big_key].eqNullSafe(s[small_key])
         return big_key if big_key == small_key else b[big_key] == s[small_key]
 
-    hot = hot_keys(big, big_key, top, min_rows)
+    if hot is None:
+        hot = hot_keys(big, big_key, top, min_rows)
     if not hot:
         return big.join(small, condition(big, small), how)
     if not null_safe:

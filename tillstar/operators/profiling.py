@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillstar import config
 from tillstar.functions import as_of_date, as_of_timestamp
 from tillstar.operators import cleansing
-from tillstar.operators.joins import join_splitting_hot_keys
+from tillstar.operators.joins import join_splitting_hot_keys, top_counted
 
 AsOf = _dt.datetime | str | None
 
@@ -148,15 +148,19 @@ def _rejected_one(raw: DataFrame, shape: FeedShape, as_of: AsOf, row_id: str) ->
     dedup = cleansing.dedup_web if shape.channel == config.WEB else cleansing.dedup_pos
     # The row identity is the last tie-breaker, so exactly one copy of the
     # newest version is kept and the other copies are superseded.
-    winners = dedup(raw).select(
+    winners = dedup(raw, count_as="_raw_rows").select(
         F.col(shape.id).alias("_w_id"),
         F.col(row_id).alias("_w_row"),
         _reason(shape, as_of).alias("_w_reason"),
+        F.col("_raw_rows"),
     )
     # One winner per id; the ids carrying most raw rows (the NULL id
-    # included) meet their winners through a broadcast, the rest by shuffle.
+    # included), counted by the same aggregate, meet their winners through a
+    # broadcast, the rest by shuffle.
+    hot = top_counted(winners, "_w_id", "_raw_rows")
     joined = join_splitting_hot_keys(
-        raw.select(shape.id, "landed_at", row_id), winners, shape.id, "_w_id", "inner", null_safe=True
+        raw.select(shape.id, "landed_at", row_id), winners.drop("_raw_rows"), shape.id, "_w_id", "inner",
+        null_safe=True, hot=hot,
     )
     reason = F.when(F.col(row_id) != F.col("_w_row"), F.lit("superseded")).otherwise(F.col("_w_reason"))
     return joined.select(
