@@ -23,3 +23,13 @@ def test_commit_switches_tables_together(spark, scratch):
     assert not store.exists("a") and not store.exists("b")
     store.commit({"a": a, "b": b})
     assert store.read("a").first()["x"] == 1 and store.read("b").first()["x"] == 2
+
+
+def test_superseded_versions_are_listed_not_deleted(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.publish({"t": spark.createDataFrame([(1,)], "x int")})
+    first = store.location("t")
+    store.publish({"t": spark.createDataFrame([(2,)], "x int")})
+    old = store.superseded_versions()
+    assert len(old) == 1 and old[0].endswith(first.rsplit("/", 1)[-1])
+    assert spark.read.parquet(first).first()["x"] == 1

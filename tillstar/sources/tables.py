@@ -20,6 +20,7 @@ import os
 import time
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +110,32 @@ class TableStore:
             raise KeyError(f"tables {missing} have not been published under {self.root}")
         return {n: self.spark.read.parquet(locations[n]) for n in names}
 
+    def superseded_versions(self) -> list[str]:
+        """Version folders that no current table uses, for the operator's retention job.
+
+        Nothing is deleted here; readers that started before a commit may
+        still be reading an older version. Only folder names under the store
+        are listed (from the file index), no data is read.
+        """
+        current = set(self.current_locations().values())
+        found: set[str] = set()
+        for name in {os.path.basename(os.path.dirname(loc)) for loc in current}:
+            try:
+                files = self.spark.read.option("recursiveFileLookup", "true").parquet(
+                    os.path.join(self.root, name)
+                ).inputFiles()
+            except Exception as exc:
+                if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                    continue
+                raise
+            for path in files:
+                parts = path.split("/")
+                version = next((i for i, p in enumerate(parts) if p.startswith("version-")), None)
+                if version is not None:
+                    found.add("/".join(parts[: version + 1]))
+        in_use = {urlparse(loc).path.rstrip("/") for loc in current}
+        return sorted(v for v in found if urlparse(v).path.rstrip("/") not in in_use)
+
     def exists(self, name: str) -> bool:
         return name in self.current_locations()
 
