@@ -11,7 +11,8 @@ stored as Parquet under a store root with all-or-nothing replacement:
 A build stopped part-way leaves only unreferenced version folders, so readers
 keep seeing the previous complete tables, and a rerun commits a complete new
 set. Old versions are kept for readers still using them; retention is left
-to the operator of the store.
+to the operator of the store, who can list them with
+:meth:`TableStore.superseded_versions`.
 """
 
 from __future__ import annotations
