@@ -60,3 +60,12 @@ def test_sketch_estimate_ignores_partitioning_and_order(spark, data_dir):
     many = marts.approx_daily_unique_customers(fact.repartition(9, "customer_id").sortWithinPartitions("order_id"))
     assert Counter(tuple(r) for r in one.collect()) == Counter(tuple(r) for r in many.collect())
     fact.unpersist()
+
+
+def test_order_count_shortcut_equals_distinct_count(spark, data_dir):
+    # Silver keeps one row per id and channel, so counting ids per mart group is the distinct count.
+    web, pos = feeds.read_feeds(spark, os.path.join(data_dir, "sf0.001"))
+    fact = marts.fact_sales(cleansing.conformed_from_raw(web, pos))
+    fast = Counter(tuple(r) for r in marts.daily_channel_performance(fact).collect())
+    exact = Counter(tuple(r) for r in marts.daily_channel_performance_exact(fact).collect())
+    assert fast == exact
