@@ -139,3 +139,19 @@ def test_revenue_reconciles(gold):
 
     rows = reconcile.revenue_reconciliation(gold["fact"], gold["customers"], gold["products"], gold["mart"]).collect()
     assert {(r["total_revenue"], r["total_units"]) for r in rows} == {(Decimal("69.36"), 11)}
+
+
+def test_tier_boundaries(spark):
+    # Made-up conformed rows: customers with 1, 2, 4 and 5 orders, and the walk-in sentinel with 5.
+    from tillstar import schemas
+
+    def row(order, customer, channel="WEB"):
+        return (order, D(2024, 6, 1), _dt.datetime(2024, 6, 1), customer, "N", "US", "PROD-001", "Cat", 1,
+                Decimal("1.00"), Decimal("1.00"), "Cash", "Completed", "App", channel, golden.AS_OF)
+
+    counts = {"C1": 1, "C2": 2, "C4": 4, "C5": 5, "WALK-IN": 5}
+    rows = [row(f"{c}-{i}", c, "POS" if c == "WALK-IN" else "WEB") for c, n in counts.items() for i in range(n)]
+    tiers = {r["customer_id"]: r["customer_tier"]
+             for r in marts.dim_customers(spark.createDataFrame(rows, schemas.SALES)).collect()}
+    assert tiers == {"C1": "One-Time Customer", "C2": "Repeat Customer", "C4": "Repeat Customer",
+                     "C5": "VIP / High Frequency", "WALK-IN": "Anonymous"}
