@@ -26,7 +26,7 @@ WHITE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 #: Mean log ratio (natural) at which a document is kept. Prose like the trusted documents lies near 0.
-THRESHOLD = -0.25
+THRESHOLD = -0.08
 
 
 def with_value(value: Column, use) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.llm import repeats
+from tillstar.llm import bpe, packing, quality, repeats, token_counts, url_rules
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +18,35 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What removing every string of 100 bytes seen earlier in the corpus leaves of each document."""
     return repeats.find_repeats(table(spark, folder, "documents"), length=100).drop("spans")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in sequences of 4,096."""
+    return packing.pack_documents(table(spark, folder, "documents"), bpe.read_vocabulary("word_bpe_49k.json"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures and verdict of the quality rules; labelled good, non-toxic documents are the trusted ones."""
+    trusted = table(spark, folder, "labels").filter("quality = 1 and toxic = 0")
+    judged = quality.judge_quality(table(spark, folder, "documents"), trusted)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+
+
+def context_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """What each context limit keeps and loses of the documents' tokens."""
+    lengths = token_counts.token_lengths(table(spark, folder, "documents"), bpe.read_vocabulary("byte_bpe_50k.tiktoken"))
+    return token_counts.context_limits(lengths)
+
+
+def byte_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's ids and of the bytes they decode to."""
+    return bpe.round_trips(table(spark, folder, "documents"), bpe.read_vocabulary("byte_bpe_50k.tiktoken"))
+
+
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict and deciding rule of every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
