@@ -7,8 +7,9 @@ Parquet. Every function takes (spark, folder) and covers its whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.llm import bpe, packing, quality, repeats, token_counts, url_rules
+from tillstar.llm import bpe, language_model, near_copies, neighbours, packing, quality, repeats, token_counts, url_rules
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +51,19 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict and deciding rule of every page's URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are 85 % alike."""
+    return near_copies.near_copies(table(spark, folder, "documents"), n=4, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth id among all."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), lambda i: i % 20 == 0, k=20)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents; a fifth, by a checksum of the id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return language_model.score_documents(table(spark, folder, "documents"), held_out)
