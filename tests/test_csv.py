@@ -9,9 +9,13 @@ from decimal import Decimal
 
 import pytest
 
+from tests import golden
 from tillstar import schemas
+from tillstar.operators import cleansing, marts
 from tillstar.plans import exports
+from tillstar.plans.warehouse import build_warehouse_from_csv
 from tillstar.sources import csv
+from tillstar.sources.tables import TableStore
 
 
 def test_web_roundtrip_keeps_odd_text(spark, scratch):
@@ -34,10 +38,10 @@ def test_web_roundtrip_keeps_odd_text(spark, scratch):
 
 
 def test_pos_roundtrip_has_no_zone_shift(spark, scratch):
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        rows = [("POS-1", _dt.datetime(2025, 3, 30, 2, 30, 0), " MEM-1", "Pellam - Harbour Rd", "in ", "PROD-00001",
-                 "Garden & Patio", 2, Decimal("4.000000"), "Card", "REG-01", "EMP-1", _dt.datetime(2025, 3, 30, 2, 31, 0, 5))]
+        rows = [("POS-1", _dt.datetime(2025, 3, 9, 2, 30, 0), " MEM-1", "Pellam - Harbour Rd", "in ", "PROD-00001",
+                 "Garden & Patio", 2, Decimal("4.000000"), "Card", "REG-01", "EMP-1", _dt.datetime(2025, 3, 9, 2, 31, 0, 5))]
         df = spark.createDataFrame(rows, schemas.POS_FEED)
         back = exports.pos_csv_roundtrip(spark, df, os.path.join(scratch, "pos"))
         assert [tuple(r) for r in back.collect()] == rows
@@ -53,3 +57,13 @@ def test_bad_row_fails_the_read(spark, scratch):
         fh.write("WEB-1,2025-01-02,C,N,US,P,K,one,1.00,W,S,P,2025-01-02 00:00:00.000000\n")
     with pytest.raises(Exception):
         csv.read_web_csv(spark, path).collect()
+
+
+def test_files_without_landing_time_build_the_warehouse(spark, scratch):
+    web, pos = (os.path.join(scratch, n) for n in ("web", "pos"))
+    csv.write_csv(golden.web_feed(spark).drop("landed_at"), web)
+    csv.write_csv(golden.pos_feed(spark).drop("landed_at"), pos, ("sale_datetime",))
+    assert csv.read_web_csv(spark, web).schema == schemas.WEB_FEED
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    fact = build_warehouse_from_csv(spark, web, pos, store, golden.AS_OF)
+    assert fact.count() == marts.fact_sales(cleansing.conformed_from_raw(golden.web_feed(spark), golden.pos_feed(spark), golden.AS_OF)).count() > 0

@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests import golden
+from tillstar import jobs
 from tillstar.operators import cleansing
 from tillstar.plans import incremental
 
@@ -82,3 +83,21 @@ def test_commit_log_snapshots_keep_state(spark, scratch):
     assert state.epoch == 2 and state.last_seq == 3
     assert _rows(final) == _rows(cleansing.conformed_from_raw(web, pos, golden.AS_OF))
     assert store.apply_batch(web, pos, 3, "again") is False
+
+
+def test_later_runs_resume_at_the_stored_boundary(spark, scratch):
+    days = [_dt.datetime(2024, 7, d) for d in (1, 2, 3, 4)]
+    rows = [r[:-1] + (days[i % 4],) for i, r in enumerate(golden.WEB_ROWS)]
+    web, pos = golden.web_feed(spark, rows), golden.pos_feed(spark, _landed(golden.POS_ROWS, days[2]))
+    store = incremental.SalesMergeStore(spark, scratch, buckets=3, as_of=golden.AS_OF)
+    for bounds in ([days[0]], [days[1]], [days[0], days[1], days[3]]):  # each run names boundaries of its own
+        got = incremental.incremental_sales_upsert(store, web, pos, bounds)
+        limit = F.lit(str(bounds[-1])).cast("timestamp_ntz")
+        seen = [df.where(F.col("landed_at") <= limit) for df in (web, pos)]
+        assert _rows(got) == _rows(cleansing.conformed_from_raw(*seen, golden.AS_OF))
+
+
+def test_default_boundaries_end_at_the_latest_landing(spark):
+    rows = [r[:-1] + (_dt.datetime(2024, 1 + i % 5, 17),) for i, r in enumerate(golden.WEB_ROWS)]
+    cuts = jobs.landing_boundaries(golden.web_feed(spark, rows), golden.pos_feed(spark, []), 2)
+    assert cuts == [_dt.datetime(2024, 3, 1), _dt.datetime(2024, 5, 1), _dt.datetime(2024, 5, 17)]

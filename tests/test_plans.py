@@ -69,3 +69,9 @@ def test_order_count_shortcut_equals_distinct_count(spark, data_dir):
     fast = Counter(tuple(r) for r in marts.daily_channel_performance(fact).collect())
     exact = Counter(tuple(r) for r in marts.daily_channel_performance_exact(fact).collect())
     assert fast == exact
+
+
+def test_sketch_estimate_of_a_large_group_ignores_row_order(spark):
+    ids = spark.range(50_000).selectExpr("id", "'d' AS order_date", "'w' AS sales_channel", "'US' AS country", "cast(id AS string) AS customer_id")
+    orders = [ids.coalesce(1).sortWithinPartitions("id"), ids.coalesce(1).sortWithinPartitions(ids["id"].desc()), ids.repartition(6)]
+    assert len({marts.approx_daily_unique_customers(df).first()["approx_unique_customers"] for df in orders}) == 1

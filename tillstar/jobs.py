@@ -228,6 +228,11 @@ def customer_rfm_segments(spark: SparkSession, folder: str, as_of: AsOf = None)
     return segments.customer_rfm_segments(_customers(spark, folder, as_of), as_of)
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """How many customers first seen in a month buy again in later months, and what they spend."""
+    return segments.customer_cohort_retention(_fact(spark, folder, as_of))
+
+
 # -- dashboard and static report ---------------------------------------------
 def daily_mart_sorted(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """The daily mart, newest date first."""
@@ -324,8 +329,9 @@ def incremental_sales_upsert(
 
 
 def landing_boundaries(web: DataFrame, pos: DataFrame, months: int = 1) -> list[_dt.datetime]:
-    """Month starts, every ``months`` months, from the first landing to just past the last.
+    """Month starts, every ``months`` months, after the first landing, and last the latest landing itself.
 
+    Ending there leaves rows that land later to the next run.
     Only the earliest and latest landing times reach the driver.
     """
     span = (
@@ -343,8 +349,8 @@ def landing_boundaries(web: DataFrame, pos: DataFrame, months: int = 1) -> list[
         while month > 12:
             year, month = year + 1, month - 12
         cut = _dt.datetime(year, month, 1)
-        cuts.append(cut)
-        if cut > span["hi"]:
+        cuts.append(min(cut, span["hi"]))
+        if cut >= span["hi"]:
             return cuts
 
 

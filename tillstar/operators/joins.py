@@ -1,9 +1,8 @@
 """Join helpers: broadcast a side only when its size is proven small, split hot keys.
 
 A broadcast copies one side to every executor, so it must never depend on
-data that grows without bound. :func:`broadcast_if_small` counts at most
-``max_rows + 1`` rows of the candidate side (a bounded, early-stopping job)
-and hints the broadcast only under the bound; above it the join keeps its
+data that grows without bound. :func:`broadcast_if_small` counts the
+candidate side and hints the broadcast only under the bound; above it the join keeps its
 shuffle, and adaptive execution re-plans it at run time (including splitting
 partitions of a skewed key).
 """
@@ -17,8 +16,8 @@ from tillstar import config
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has no more than ``max_rows`` rows; each task counts its own."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:

@@ -178,12 +178,14 @@ def approx_daily_unique_customers(fact: DataFrame, lg_config_k: int = 14) -> Dat
     ids and switches to 2^k registers only when a group grows, so small
     groups are counted exactly and large ones within about
     ``1.04 / sqrt(2^k)`` relative standard error (0.8% at k=14). Sketches
-    merge associatively, so the estimate does not depend on partitioning or
-    row order, and each group's state is bounded (a few kilobytes) however
-    many customers it has.
+    merge, and each group's state is bounded (a few kilobytes) however many
+    customers it has. A sketch that never merged estimates from the order it
+    saw its rows in; merging it with itself first leaves an estimate that
+    depends on the customers alone.
     """
+    sketch = F.hll_sketch_agg("customer_id", lg_config_k)
     return fact.groupBy("order_date", "sales_channel", "country").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
+        F.hll_sketch_estimate(F.hll_union(sketch, sketch))
         .cast("double")
         .alias("approx_unique_customers"),
     )
@@ -213,7 +215,7 @@ def monthly_channel_performance(fact: DataFrame, lg_config_k: int = 14) -> DataF
     and estimated: exact for small groups, about 0.8% relative standard
     error at k=14 for large ones.
     """
-    daily = daily_customer_sketches(fact, lg_config_k)
+    daily, merged = daily_customer_sketches(fact, lg_config_k), F.hll_union_agg("customers_sketch")
     monthly = daily.groupBy(
         F.trunc("order_date", "month").alias("month_start"), "sales_channel", "country"
     ).agg(
@@ -221,7 +223,7 @@ def monthly_channel_performance(fact: DataFrame, lg_config_k: int = 14) -> DataF
         F.sum("units").cast("bigint").alias("total_units_sold"),
         sum_money("revenue").alias("total_revenue"),
         F.sum("rows").alias("_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers_sketch")).cast("double").alias("approx_unique_customers"),
+        F.hll_sketch_estimate(F.hll_union(merged, merged)).cast("double").alias("approx_unique_customers"),
     )
     return monthly.select(
         "month_start",

@@ -75,3 +75,28 @@ def customer_rfm_segments(customers: DataFrame, as_of: AsOf = None, accuracy: in
     for name, rule in SEGMENT_RULES:
         segment = segment.when(rule(rs, fs, ms), F.lit(name))
     return scored.withColumn("rfm_segment", segment.otherwise(F.lit(OTHER_SEGMENT)))
+
+
+def customer_cohort_retention(fact: DataFrame) -> DataFrame:
+    """Per month of first purchase and later month: active customers, their share of the cohort and revenue.
+
+    Sales are summed per customer and month before anything else, so a busy
+    customer is a few rows from there on. The sentinel ids are not customers.
+    """
+    months = (
+        fact.where(~F.col("customer_id").isin(*config.SENTINEL_CUSTOMERS))
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum("total_amount").alias("revenue"))
+    )
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_customers"))
+    active = (
+        months.join(first, "customer_id")
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since_first"))
+        .agg(F.count("*").alias("active_customers"), F.sum("revenue").cast("decimal(18,2)").alias("total_revenue"))
+    )
+    share = F.round(F.lit(100).cast("decimal(20,0)") * F.col("active_customers") / F.col("cohort_customers"), 1)
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since_first", "cohort_customers", "active_customers",
+        share.cast("decimal(4,1)").alias("retention_pct"), "total_revenue",
+    )

@@ -37,14 +37,17 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared work folder (``spark.checkpoint.dir``).
 
-    When the session names none, a fresh local folder is created and set as
-    the checkpoint folder; that only happens outside a cluster.
+    When a local session names none, a fresh local folder is created and set
+    as the checkpoint folder. On a cluster that would scatter files over the
+    executors' disks, so there a missing setting is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillstar-")
         spark.sparkContext.setCheckpointDir(folder)
     return folder

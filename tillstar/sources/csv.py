@@ -4,8 +4,7 @@ Spark's CSV writer trims leading and trailing white space by default, which
 would change raw values (a padded country code is a fault the cleaning rules
 must see), so both directions keep white space. Quotes are doubled inside
 quoted fields, text is UTF-8, and values may span lines. Timestamps are
-written as text with an explicit pattern, so no time-zone shift can occur,
-and read back through the declared schema. Reading is ``FAILFAST``: a row
+written as plain text, so no time-zone shift can occur, and read back through the declared schema. Reading is ``FAILFAST``: a row
 that does not fit the schema fails the read instead of vanishing.
 """
 
@@ -17,8 +16,6 @@ from pyspark.sql import types as T
 
 from tillstar import schemas
 
-MICROS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-SECONDS = "yyyy-MM-dd HH:mm:ss"
 READ_TIMESTAMP = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 _COMMON = {
@@ -32,33 +29,47 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, timestamp_patterns: dict[str, str] | None = None, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, whole_seconds: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
     """Write ``df`` as a folder of headered CSV files.
 
-    ``timestamp_patterns`` maps a timestamp column to its text pattern; other
-    timestamp columns keep microseconds.
+    Timestamps are written with six decimals, those of ``whole_seconds``
+    without. Their text comes from a plain cast: a date pattern would read a
+    zone-free time as one of the session's zone and move it.
     """
-    patterns = timestamp_patterns or {}
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
-            cols.append(F.date_format(field.name, patterns.get(field.name, MICROS)).alias(field.name))
+            text = F.col(field.name).cast("string")
+            seconds = F.substring(text, 1, 19)
+            micros = F.concat(seconds, F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+            cols.append((seconds if field.name in whole_seconds else micros).alias(field.name))
         else:
             cols.append(F.col(field.name))
     df.select(*cols).write.mode(mode).options(**_COMMON).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder of headered CSV files with a declared schema, failing on bad rows."""
-    return (
-        spark.read.options(**_COMMON)
-        .option("mode", "FAILFAST")
-        .option("multiLine", "true")
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, empty_as_null: bool = False) -> DataFrame:
+    """Read a folder of headered CSV files with a declared schema, failing on bad rows.
+
+    Files without ``landed_at``, as the shops export them, are read with NULL
+    there. ``empty_as_null`` reads empty text as NULL too.
+    """
+    reader = spark.read.options(**_COMMON).option("multiLine", "true")
+    if "landed_at" in schema.fieldNames() and "landed_at" not in reader.csv(path).columns:
+        twelve = T.StructType([f for f in schema.fields if f.name != "landed_at"])
+        rows = read_csv(spark, path, twelve, empty_as_null)
+        return rows.withColumn("landed_at", F.lit(None).cast(schema["landed_at"].dataType)).select(*schema.fieldNames())
+    rows = (
+        reader.option("mode", "FAILFAST")
         .option("timestampNTZFormat", READ_TIMESTAMP)
         .option("enforceSchema", "false")
         .schema(schema)
         .csv(path)
     )
+    if not empty_as_null:
+        return rows
+    text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in text})
 
 
 def write_web_csv(df: DataFrame, path: str) -> None:
@@ -68,7 +79,7 @@ def write_web_csv(df: DataFrame, path: str) -> None:
 
 def write_pos_csv(df: DataFrame, path: str) -> None:
     """Export the receipt feed as headered CSV, till times as ``yyyy-MM-dd HH:mm:ss``."""
-    write_csv(df.select(*schemas.POS_FEED.fieldNames()), path, {"sale_datetime": SECONDS})
+    write_csv(df.select(*schemas.POS_FEED.fieldNames()), path, ("sale_datetime",))
 
 
 def read_web_csv(spark: SparkSession, path: str) -> DataFrame:

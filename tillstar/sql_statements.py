@@ -40,6 +40,7 @@ RELATIONS: dict[str, tuple[str, tuple[str, ...]]] = {
     "filter_options": ("tillstar.operators", ("daily_channel_performance",)),
     "daily_revenue_trend": ("tillstar.operators", ("daily_channel_performance",)),
     "static_report": ("tillstar.operators", ("daily_channel_performance", "dim_products", "dim_customers")),
+    "customer_cohort_retention": ("tillstar.operators", ("fact_sales",)),
     "store_daily_sales": ("tillstar.operators", ("silver_pos_sales",)),
     "order_status_revenue": ("tillstar.operators", ("fact_sales",)),
     "nonpositive_amount_sales": ("tillstar.operators", ("fact_sales",)),
