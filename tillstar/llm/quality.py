@@ -45,10 +45,10 @@ def repeated_lines(text: Column) -> Column:
     return with_value(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
-def repeated_words(words: Column, n: Column) -> Column:
+def repeated_words(words: Column) -> Column:
     """Words that lie in a window of eight words found twice or more in the document."""
-    windows = F.when(n > WINDOW, F.transform(F.sequence(F.lit(1), F.greatest(n - WINDOW + 1, F.lit(1))),
-                                             lambda i: F.xxhash64(F.slice(words, i, WINDOW))))
+    windows = F.when(F.size(words) > WINDOW, F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - WINDOW + 1, F.lit(1))),
+                                                         lambda i: F.xxhash64(F.slice(words, i, WINDOW))))
 
     def covered(hashes: Column) -> Column:
         ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -61,18 +61,6 @@ def repeated_words(words: Column, n: Column) -> Column:
     return F.coalesce(with_value(windows, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h))), F.lit(0))
 
 
-def measures(documents: DataFrame) -> DataFrame:
-    """``documents`` with their words, the rules' measures and ``base_failed``."""
-    text, n = F.coalesce("text", F.lit("")), F.col("n_words")
-    return (documents.withColumn("words", words_of(F.col("text")))
-            .withColumn("n_words", F.size("words").cast("long"))
-            .withColumn("word_chars", F.length(F.regexp_replace(text, WHITE, "")).cast("long"))
-            .withColumn("n_symbols", (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"))
-            .withColumn("n_dup_lines", repeated_lines(F.col("text")).cast("long"))
-            .withColumn("n_repeat_words", repeated_words(F.col("words"), n.cast("int")).cast("long"))
-            .withColumn("base_failed", (n < 20) | (100 * F.col("n_repeat_words") > 30 * n)))
-
-
 def ngrams(words: Column) -> Column:
     """The buckets of all words and of all pairs of neighbouring words."""
     return with_value(words, lambda w: F.concat(
@@ -102,8 +90,20 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, threshold: float = T
     """``documents`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, score and kept."""
     listed = ",".join(map(repr, log_ratios(documents, trusted)))
     ratios = F.split(F.lit(listed), ",").cast("array<double>")  # a constant: folded once
-    grams = ngrams(F.col("words"))
-    total = with_value(ratios, lambda r: F.aggregate(grams, F.lit(0.0), lambda a, b: a + F.get(r, b)))
-    return (measures(documents).withColumn("score", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words"))))
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= threshold, F.lit(False)))
-            .drop("words"))
+
+    def verdict(words: Column) -> Column:
+        total = with_value(ratios, lambda r: F.aggregate(ngrams(words), F.lit(0.0), lambda a, b: a + F.get(r, b)))
+        parts = F.struct(F.size(words).cast("long").alias("n"), repeated_words(words).cast("long").alias("repeated"),
+                         F.when(F.size(words) > 0, total / (2 * F.size(words))).alias("score"))
+        return with_value(parts, lambda m: with_value((m["n"] < 20) | (100 * m["repeated"] > 30 * m["n"]), lambda failed: F.struct(
+            m["n"].alias("n_words"), m["repeated"].alias("n_repeat_words"), failed.alias("base_failed"), m["score"].alias("score"),
+            (~failed & F.coalesce(m["score"] >= threshold, F.lit(False))).alias("kept"))))
+
+    # One expression for the whole verdict: a filter on it, moved down to the scan, repeats no work.
+    text = F.coalesce("text", F.lit(""))
+    return (documents.withColumn("_verdict", with_value(words_of(F.col("text")), verdict))
+            .withColumns({c: F.col("_verdict")[c] for c in ("n_words", "n_repeat_words", "base_failed", "score", "kept")})
+            .withColumn("word_chars", F.length(F.regexp_replace(text, WHITE, "")).cast("long"))
+            .withColumn("n_symbols", (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"))
+            .withColumn("n_dup_lines", repeated_lines(F.col("text")).cast("long"))
+            .drop("_verdict"))
