@@ -33,7 +33,8 @@ def test_measures_and_verdict(spark):
     odd = [(200, None, None), (201, "", None), (202, " \n\t ", None), (203, "é 🎉\x0b" * 30, "x"), (204, prose(40) + "\n" + "\n".join([line] * 3) + "\n " + prose(90), "x"),
            (205, line + " " + prose(70) + " " + line, "x"), (None, prose(50), "x"), (206, "\n".join([line, "", "", line + " "]), "x"), (207, "a\u00a0b " * 25, "x")]
     df = spark.createDataFrame(rows + junk + odd, SCHEMA)
-    judged = judge_quality(df, df.filter("doc_id < 40").select("doc_id"))
+    # 40 trusted texts are too few for the default bar: other prose scores about -0.2 here, junk -1.4.
+    judged = judge_quality(df, df.filter("doc_id < 40").select("doc_id"), threshold=-0.5)
     got = judged.collect()
     texts = {i: t for i, t, _ in rows + junk + odd}
     assert len(got) == len(texts)

@@ -25,7 +25,8 @@ BUCKETS = 8192
 WHITE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-#: Mean log ratio (natural) at which a document is kept. Prose like the trusted documents lies near 0.
+#: Mean log ratio (natural) at which a document is kept. Prose like the trusted documents lies near 0
+#: once there are hundreds of these; with a few dozen, pairs they lack pull it down and the bar must be lower.
 THRESHOLD = -0.08
 
 
