@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tillstar.llm import near_copies
@@ -55,6 +56,7 @@ def brute(rows, n, percent):
 @pytest.mark.parametrize(("n", "percent", "block"), [(4, 85, 1500), (5, 80, 3)])
 def test_near_copies_match_all_pairs(spark, monkeypatch, n, percent, block):
     monkeypatch.setattr(near_copies, "BLOCK", block)
+    monkeypatch.setattr(near_copies, "SKETCH_BLOCK", 2 * block)
     rows = sample_rows()
     got = near_copies.near_copies(spark.createDataFrame(rows, SCHEMA).repartition(4), n, percent).collect()
     assert len(got) == len(rows)
@@ -67,3 +69,16 @@ def test_one_of_each_and_empty(spark):
     kept = near_copies.one_of_each(spark.createDataFrame(rows, SCHEMA))
     assert kept.columns == ["doc_id", "text", "lang"] and {r.doc_id for r in kept.collect()} == expected
     assert near_copies.near_copies(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_sketches_keep_links_and_part_documents_that_share_a_passage():
+    rng = np.random.default_rng(5)
+    shared, rows, sets = rng.integers(0, 2**63, 150, np.uint64), [], []
+    for i in range(40):
+        own = rng.integers(0, 2**63, 150, np.uint64)
+        for _ in range(2):  # a copy with 10 of 300 n-grams changed
+            own = np.r_[rng.integers(0, 2**63, 10, np.uint64), own[10:]]
+            sets.append(np.unique(np.r_[shared, own]))
+            rows.append((len(rows), len(sets[-1]), near_copies.sketch(sets[-1])))
+    found = {tuple(sorted(p)) for p in near_copies.possible_links(rows, 80)}
+    assert found == {(i, i + 1) for i in range(0, 80, 2)}

@@ -6,12 +6,15 @@ exact: no link between different texts is lost, whatever the sizes of groups.
 1. *Candidates.* A set is cut by hash range into so many segments that two linked sets must
    agree on one whole segment. Only documents that nearly equal each other do, however many
    share a common passage. Documents of one set are one entry from here on.
-2. *Signature trees.* Entries connected by candidates meet in one task with their whole sets.
+2. *Sketches.* Documents that share passages may agree on a segment by chance, and such chains
+   connect thousands. So connected entries first meet with sketches of ``SKETCH`` bits that
+   bound from below in how many n-grams two sets differ; only what they leave stays connected.
+3. *Signature trees.* Entries still connected meet in one task with their whole sets.
    A tree over them holds OR-combined token bitmaps and size ranges; a dual traversal drops
    pairs of nodes whose largest possible overlap is too small, or that are connected already,
    and the rest are compared set by set. Groups over ``BLOCK`` entries are dealt as pairs of
    blocks, so a task never holds more than two blocks.
-3. *Groups.* Links that join entries form components, found in turns over DataFrames.
+4. *Groups.* Links that join entries form components, found in turns over DataFrames.
 
 A task sends each segment at most once, whatever the number of its documents that hold it.
 
@@ -36,6 +39,8 @@ from tillstar.session import new_run_folder
 
 SLICE_BYTES = 2 << 20
 BLOCK = 1500
+SKETCH = 1024
+SKETCH_BLOCK = 8192
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,6 +70,14 @@ def set_id(grams: np.ndarray) -> int:
     return int(mixed(np.array([mixed(grams * MIX).sum(dtype=np.uint64) + np.uint64(len(grams))])).view(np.int64)[0])
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """For each of ``SKETCH`` classes of n-grams, whether the set holds an odd number of them.
+
+    Sketches of two sets differ in at most as many bits as the sets do in n-grams.
+    """
+    return np.packbits(np.bincount((grams % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1).tobytes()
+
+
 def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the set's segments, for both ranges of sizes that it shares with possible partners."""
     ratio, n, keys = 100 / percent, len(grams), []
@@ -206,8 +219,31 @@ def links(one: list[np.ndarray], two: list[np.ndarray] | None, percent: int) ->
         stack += [(level - 1, a, b) for a, b in zip(x[may].tolist(), y[may].tolist(), strict=True)]
 
 
+def possible_links(rows: list[tuple[int, int, bytes]], percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs that connect all rows (entry, size, sketch) whose sets may link by their sketches."""
+    entry, size = (np.array([r[c] for r in rows], np.int64) for c in (0, 1))
+    bits = np.frombuffer(b"".join(r[2] for r in rows), np.uint64).reshape(len(rows), -1)
+    reached: list[tuple] = []
+    while len(entry):
+        if not reached:
+            reached.append((entry[0], size[0], bits[0]))
+            entry, size, bits = entry[1:], size[1:], bits[1:]
+        one, n, marks = reached.pop()
+        differ = np.maximum(np.bitwise_count(bits ^ marks).sum(axis=1, dtype=np.int64), np.abs(size - n))
+        near = (100 + percent) * differ <= (100 - percent) * (size + n)
+        if near.any():
+            yield from ((int(one), e) for e in entry[near].tolist())
+            reached += zip(entry[near], size[near], bits[near], strict=True)
+            entry, size, bits = entry[~near], size[~near], bits[~near]
+
+
+def _by_sketch(percent: int):
+    """Possible links within each group of rows (meeting, side, entry, size, sketch)."""
+    return _each_meeting(lambda rows: possible_links([r[1:] for r in rows], percent) if rows else ())
+
+
 def _joined(percent: int):
-    """Links within each group of rows (meeting, side, entry, grams); rows are sorted by meeting."""
+    """Links within each group of rows (meeting, side, entry, grams)."""
 
     def solve(rows: list[tuple]) -> Iterator[tuple[int, int]]:
         sides = [sorted((len(g) // 8, e, g) for s, e, g in rows if s == side) for side in (0, 1)]
@@ -216,6 +252,12 @@ def _joined(percent: int):
             entries = [e for side in sides for _, e, _ in side]
             yield from ((entries[a], entries[b]) for a, b in links(one, two or None, percent))
 
+    return _each_meeting(solve)
+
+
+def _each_meeting(solve):
+    """Applies ``solve`` to the rows of each meeting; rows are sorted by meeting, their first column."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, rows = None, []
         for batch in batches:
@@ -236,6 +278,24 @@ def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def in_blocks(groups: DataFrame, most: int) -> DataFrame:
+    """Rows (node, component) as (entry, component, blocks, block): components over ``most`` rows are cut into blocks."""
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / most).cast("int").alias("blocks"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("entry"), "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
+
+
+def meetings(dealt: DataFrame, *carried: str) -> DataFrame:
+    """Rows of :func:`in_blocks` sent so that any two of a component meet: (meeting, side, entry, carried columns), in order.
+
+    For block pair (i, j), i <= j, side 0 holds block i and side 1 block j; (i, i) has side 0 only.
+    """
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    return dealt.select("entry", "component", "block", *carried, other).select(
+        F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
+        (F.col("block") > F.col("other")).cast("int").alias("side"), "entry", *carried).repartition("meeting").sortWithinPartitions("meeting")
+
+
 def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest id reached by links) of every document.
 
@@ -255,17 +315,16 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
             for at, part in slices(utf8(batch.column(1)), SLICE_BYTES):
                 sets = list(shingle_sets(part, n))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), pa.array([len(s) for s in sets], pa.int64()),
-                                                  pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n_shingles", "entry"])
+                                                  pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()), pa.array(map(sketch, sets), pa.binary())],
+                                                 ["doc_id", "n_shingles", "entry", "sketch"])
 
-    entries = written(texts.mapInArrow(describe, "doc_id long, n_shingles long, entry long"))
+    entries = written(texts.mapInArrow(describe, "doc_id long, n_shingles long, entry long, sketch binary"))
     met = texts.select("text").mapInArrow(_candidates(n, percent), "meet long, a long, b long").repartition("meet").sortWithinPartitions("meet", "a")
     candidates = written(met.mapInArrow(_meet, "a long, b long").distinct())
-    groups = written(components(candidates))
-
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    first = entries.filter("entry is not null").groupBy("entry").agg(F.min("doc_id").alias("doc_id"))
-    chosen = (groups.join(sizes, "component").join(first, groups["node"] == first["entry"])
-              .select("doc_id", "entry", F.col("component"), "blocks", F.pmod(F.xxhash64("entry"), "blocks").cast("int").alias("block")))
+    described = entries.filter("entry is not null").groupBy("entry").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    close = meetings(in_blocks(components(candidates), SKETCH_BLOCK).join(described, "entry"), "size", "sketch").mapInArrow(
+        _by_sketch(percent), "a long, b long")
+    groups = written(components(close))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -273,14 +332,11 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
                 grams = pa.array([s.tobytes() for s in shingle_sets(part, n)], pa.binary())
                 yield pa.RecordBatch.from_arrays([*(c.slice(at, len(part)) for c in batch.columns[1:]), grams], ["entry", "component", "blocks", "block", "grams"])
 
+    first = entries.filter("entry is not null").groupBy("entry").agg(F.min("doc_id").alias("doc_id"))
+    chosen = in_blocks(groups, BLOCK).join(first, "entry")
     sets = texts.join(chosen.hint("shuffle_hash"), "doc_id").select("text", "entry", "component", "blocks", "block").mapInArrow(
         whole_sets, "entry long, component long, blocks int, block int, grams binary")
-    # Block pair (i, j), i <= j: side 0 holds block i, side 1 block j; (i, i) has side 0 only.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = sets.select("entry", "component", "grams", "block", other).select(
-        F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"), "entry", "grams")
-    linked = written(dealt.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_joined(percent), "a long, b long"))
+    linked = written(meetings(sets, "grams").mapInArrow(_joined(percent), "a long, b long"))
     parts = components(linked)
     labelled = entries.join(parts, entries["entry"] == parts["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "entry").alias("part"))
