@@ -320,11 +320,11 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
 
     entries = written(texts.mapInArrow(describe, "doc_id long, n_shingles long, entry long, sketch binary"))
     met = texts.select("text").mapInArrow(_candidates(n, percent), "meet long, a long, b long").repartition("meet").sortWithinPartitions("meet", "a")
-    candidates = written(met.mapInArrow(_meet, "a long, b long").distinct())
+    candidates = met.mapInArrow(_meet, "a long, b long")
     described = entries.filter("entry is not null").groupBy("entry").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
     close = meetings(in_blocks(components(candidates), SKETCH_BLOCK).join(described, "entry"), "size", "sketch").mapInArrow(
         _by_sketch(percent), "a long, b long")
-    groups = written(components(close))
+    groups = components(close)
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -336,8 +336,7 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     chosen = in_blocks(groups, BLOCK).join(first, "entry")
     sets = texts.join(chosen.hint("shuffle_hash"), "doc_id").select("text", "entry", "component", "blocks", "block").mapInArrow(
         whole_sets, "entry long, component long, blocks int, block int, grams binary")
-    linked = written(meetings(sets, "grams").mapInArrow(_joined(percent), "a long, b long"))
-    parts = components(linked)
+    parts = components(meetings(sets, "grams").mapInArrow(_joined(percent), "a long, b long"))
     labelled = entries.join(parts, entries["entry"] == parts["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "entry").alias("part"))
     least = labelled.filter("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id"))
