@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests import golden
-from tillstar.operators import reconcile
+from tillstar.operators import joins, reconcile
 from tillstar.plans import backfill
 from tillstar.sources.tables import TableStore
 
@@ -30,3 +30,15 @@ def test_backfill_range_only(spark, scratch):
     outside = store.read("gold_daily_channel_performance").where(~F.col("order_date").between(start, end))
     expected_outside = stale.unionByName(marker).where(~F.col("order_date").between(start, end))
     assert Counter(tuple(r) for r in outside.collect()) == Counter(tuple(r) for r in expected_outside.collect())
+
+
+def test_backfill_range_with_hot_and_null_ids(spark, monkeypatch):
+    web, pos = golden.web_feed(spark), golden.pos_feed(spark)
+    start, end = _dt.date(2024, 6, 2), _dt.date(2024, 6, 3)
+    expected = Counter(tuple(r) for r in backfill.mart_for_range(web, pos, start, end, golden.AS_OF).collect())
+    # No id set counts as small, and every repeated id, NULL included, counts as hot.
+    monkeypatch.setattr(joins, "row_count_at_most", lambda df, max_rows: False)
+    monkeypatch.setattr(joins, "hot_keys", lambda df, key, *_: [
+        r[key] for r in df.groupBy(key).count().where("count > 1").collect()])
+    got = backfill.mart_for_range(web, pos, start, end, golden.AS_OF)
+    assert Counter(tuple(r) for r in got.collect()) == expected

@@ -1,7 +1,7 @@
 """Command line: run one warehouse job over a folder of raw tables.
 
     python -m tillstar build_warehouse /data/retail --store /warehouse/retail
-    python -m tillstar executive_kpis /data/retail --show 1
+    python -m tillstar executive_kpis /data/retail --store /warehouse/retail --channel WEB --country US
     python -m tillstar daily_mart_sorted /data/retail --output /exports/mart
 
 Under ``spark-submit`` the session comes from the submitted configuration;
@@ -36,7 +36,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillstar", description="Run a retail warehouse job.")
     parser.add_argument("job", choices=sorted(registry))
     parser.add_argument("folder", help="folder holding web_order_feed, pos_receipt_feed and product_catalog")
-    parser.add_argument("--store", help="table-store root for jobs that publish tables")
+    parser.add_argument("--store", help="table-store root that jobs publish to and reports read from")
+    parser.add_argument("--channel", help="sales channel of a dashboard slice (default: all)")
+    parser.add_argument("--country", help="country of a dashboard slice (default: all)")
     parser.add_argument("--as-of", help="run clock, 'YYYY-MM-DD HH:MM:SS' (default 2026-01-01 00:00:00)")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
@@ -45,9 +47,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     fn = registry[args.job]
     params = inspect.signature(fn).parameters
-    kwargs = {}
-    if args.store and "store_root" in params:
-        kwargs["store_root"] = args.store
+    given = {"store_root": args.store, "channel": args.channel, "country": args.country}
+    kwargs = {name: value for name, value in given.items() if value and name in params}
     if args.as_of and "as_of" in params:
         kwargs["as_of"] = _dt.datetime.fromisoformat(args.as_of)
     result = fn(spark, args.folder, **kwargs)

@@ -19,7 +19,7 @@ from tillstar.operators import catalog, cleansing, marts, profiling, quality, re
 from tillstar.plans import exports, incremental, warehouse
 from tillstar.session import new_run_folder
 from tillstar.sources import feeds
-from tillstar.sources.tables import TableStore, publish_view
+from tillstar.sources.tables import TableStore, publish_view, scan_table
 
 AsOf = _dt.datetime | None
 
@@ -109,15 +109,21 @@ def _fact(spark: SparkSession, folder: str, as_of: AsOf) -> DataFrame:
     return marts.fact_sales(_conformed(spark, folder, as_of))
 
 
-def _mart(spark: SparkSession, folder: str, as_of: AsOf) -> DataFrame:
+def _mart(spark: SparkSession, folder: str, as_of: AsOf, store_root: str | None = None) -> DataFrame:
+    if store_root:
+        return scan_table(spark, store_root, "gold_daily_channel_performance")
     return marts.daily_channel_performance(_fact(spark, folder, as_of))
 
 
-def _customers(spark: SparkSession, folder: str, as_of: AsOf) -> DataFrame:
+def _customers(spark: SparkSession, folder: str, as_of: AsOf, store_root: str | None = None) -> DataFrame:
+    if store_root:
+        return scan_table(spark, store_root, "dim_customers")
     return marts.dim_customers(_conformed(spark, folder, as_of))
 
 
-def _products(spark: SparkSession, folder: str, as_of: AsOf) -> DataFrame:
+def _products(spark: SparkSession, folder: str, as_of: AsOf, store_root: str | None = None) -> DataFrame:
+    if store_root:
+        return scan_table(spark, store_root, "dim_products")
     return marts.dim_products(_conformed(spark, folder, as_of))
 
 
@@ -234,72 +240,94 @@ def customer_cohort_retention(spark: SparkSession, folder: str, as_of: AsOf = No
 
 
 # -- dashboard and static report ---------------------------------------------
-def daily_mart_sorted(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+# With ``store_root`` these read the tables of a built warehouse there and leave the raw feeds alone.
+def daily_mart_sorted(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
     """The daily mart, newest date first."""
-    return reports.daily_mart_sorted(_mart(spark, folder, as_of))
+    return reports.daily_mart_sorted(_mart(spark, folder, as_of, store_root))
 
 
 def dashboard_daily_kpis(
-    spark: SparkSession, folder: str, channel: str | None = None, country: str | None = None, as_of: AsOf = None
+    spark: SparkSession,
+    folder: str,
+    channel: str | None = None,
+    country: str | None = None,
+    as_of: AsOf = None,
+    store_root: str | None = None,
 ) -> DataFrame:
     """Trend rows of a dashboard slice, oldest date first."""
-    return reports.dashboard_daily_kpis(_mart(spark, folder, as_of), channel, country)
+    return reports.dashboard_daily_kpis(_mart(spark, folder, as_of, store_root), channel, country)
 
 
 def executive_kpis(
-    spark: SparkSession, folder: str, channel: str | None = None, country: str | None = None, as_of: AsOf = None
+    spark: SparkSession,
+    folder: str,
+    channel: str | None = None,
+    country: str | None = None,
+    as_of: AsOf = None,
+    store_root: str | None = None,
 ) -> DataFrame:
     """Headline KPIs of a dashboard slice."""
-    return reports.executive_kpis(_mart(spark, folder, as_of), channel, country)
+    return reports.executive_kpis(_mart(spark, folder, as_of, store_root), channel, country)
 
 
-def tier_channel_summary(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+def tier_channel_summary(
+    spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None
+) -> DataFrame:
     """Customers and lifetime spend per tier and preferred channel."""
-    return reports.tier_channel_summary(_customers(spark, folder, as_of))
+    return reports.tier_channel_summary(_customers(spark, folder, as_of, store_root))
 
 
-def product_performance(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+def product_performance(
+    spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None
+) -> DataFrame:
     """Products by revenue, highest first."""
-    return reports.product_performance(_products(spark, folder, as_of))
+    return reports.product_performance(_products(spark, folder, as_of, store_root))
 
 
-def top_products(spark: SparkSession, folder: str, k: int = 10, as_of: AsOf = None) -> DataFrame:
+def top_products(
+    spark: SparkSession, folder: str, k: int = 10, as_of: AsOf = None, store_root: str | None = None
+) -> DataFrame:
     """The ``k`` best-selling products by revenue."""
-    return reports.top_products(_products(spark, folder, as_of), k)
+    return reports.top_products(_products(spark, folder, as_of, store_root), k)
 
 
-def category_summary(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+def category_summary(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
     """Revenue and units per product-dimension category."""
-    return reports.category_summary(_products(spark, folder, as_of))
+    return reports.category_summary(_products(spark, folder, as_of, store_root))
 
 
-def tier_distribution(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+def tier_distribution(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
     """Customers per tier."""
-    return reports.tier_distribution(_customers(spark, folder, as_of))
+    return reports.tier_distribution(_customers(spark, folder, as_of, store_root))
 
 
-def tier_share(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+def tier_share(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
     """Each tier's percentage of all customers."""
-    return reports.tier_share(_customers(spark, folder, as_of))
+    return reports.tier_share(_customers(spark, folder, as_of, store_root))
 
 
-def country_revenue(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+def country_revenue(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
     """Revenue per country, highest first."""
-    return reports.country_revenue(_mart(spark, folder, as_of))
+    return reports.country_revenue(_mart(spark, folder, as_of, store_root))
 
 
-def filter_options(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+def filter_options(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
     """Channel and country values offered by the dashboard filters."""
-    return reports.filter_options(_mart(spark, folder, as_of))
+    return reports.filter_options(_mart(spark, folder, as_of, store_root))
 
 
-def daily_revenue_trend(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+def daily_revenue_trend(
+    spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None
+) -> DataFrame:
     """Revenue per date and channel, oldest first."""
-    return reports.daily_revenue_trend(_mart(spark, folder, as_of))
+    return reports.daily_revenue_trend(_mart(spark, folder, as_of, store_root))
 
 
-def static_report(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+def static_report(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
     """The four panels of the static report as one long table."""
+    if store_root:
+        tables = (relation(spark, folder, as_of, store_root) for relation in (_mart, _products, _customers))
+        return reports.static_report(*tables)
     gold = _gold(spark, folder, as_of)
     return reports.static_report(gold["mart"], gold["products"], gold["customers"])
 

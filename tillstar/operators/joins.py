@@ -49,6 +49,12 @@ def _in(col: Column, values: list) -> Column:
     return member | col.isNull() if len(known) < len(values) else member
 
 
+def _condition(big: DataFrame, small: DataFrame, big_key: str, small_key: str, null_safe: bool) -> Column | str:
+    if null_safe:
+        return big[big_key].eqNullSafe(small[small_key])
+    return big_key if big_key == small_key else big[big_key] == small[small_key]
+
+
 def join_splitting_hot_keys(
     big: DataFrame,
     small: DataFrame,
@@ -74,34 +80,36 @@ def join_splitting_hot_keys(
     ``hot`` passes hot keys already known (for example from an aggregate
     that counted rows per key anyway), saving the counting pass.
     """
-    def condition(b: DataFrame, s: DataFrame):
-        if null_safe:
-            return b[big_key].eqNullSafe(s[small_key])
-        return big_key if big_key == small_key else b[big_key] == s[small_key]
-
     if hot is None:
         hot = hot_keys(big, big_key, top, min_rows)
     if not hot:
-        return big.join(small, condition(big, small), how)
+        return big.join(small, _condition(big, small, big_key, small_key, null_safe), how)
     if not null_safe:
         hot = [v for v in hot if v is not None]
     is_hot_big, is_hot_small = _in(F.col(big_key), hot), _in(F.col(small_key), hot)
     big_hot, big_cold = big.where(is_hot_big), big.where(~is_hot_big)
     small_hot, small_cold = small.where(is_hot_small), small.where(~is_hot_small)
-    hot_part = big_hot.join(F.broadcast(small_hot), condition(big_hot, small_hot), how)
-    cold_part = big_cold.join(small_cold, condition(big_cold, small_cold), how)
+    hot_part = big_hot.join(F.broadcast(small_hot), _condition(big_hot, small_hot, big_key, small_key, null_safe), how)
+    cold_part = big_cold.join(small_cold, _condition(big_cold, small_cold, big_key, small_key, null_safe), how)
     return hot_part.unionByName(cold_part)
 
 
 def join_dimension(
-    fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", max_rows: int = config.BROADCAST_MAX_ROWS
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_rows: int = config.BROADCAST_MAX_ROWS,
+    dim_key: str | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Join a fact-like table to a table with one row per ``key``.
+    """Join a fact-like table to a table with one row per key (``dim_key``, or ``key`` by default).
 
-    The dimension is broadcast when a bounded count shows it is small;
-    otherwise the join shuffles, with the fact's hottest keys split off and
-    joined by broadcast (see :func:`join_splitting_hot_keys`).
+    The dimension is broadcast when a count shows it is small; otherwise the
+    join shuffles, with the fact's hottest keys split off and joined by
+    broadcast (see :func:`join_splitting_hot_keys`).
     """
-    if row_count_at_most(dim, max_rows):
-        return fact.join(F.broadcast(dim), key, how)
-    return join_splitting_hot_keys(fact, dim, key, key, how)
+    dim_key = dim_key or key
+    if not row_count_at_most(dim, max_rows):
+        return join_splitting_hot_keys(fact, dim, key, dim_key, how, null_safe)
+    return fact.join(F.broadcast(dim), _condition(fact, dim, key, dim_key, null_safe), how)

@@ -7,7 +7,7 @@ the range: the kept row is one of the order's own rows. The job therefore
 
 1. finds the ids with a raw row dated in the range (a filtered scan);
 2. keeps only those ids' rows (a semi-join; the id set is broadcast when
-   its size is within the bound, otherwise shuffled);
+   its size is within the bound, otherwise shuffled with hot ids split off);
 3. runs the normal keep-newest, validation and mart logic on them, and keeps
    the mart rows dated in the range.
 
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators import cleansing, marts
-from tillstar.operators.joins import broadcast_if_small
+from tillstar.operators.joins import join_dimension
 from tillstar.sources.tables import TableStore
 
 AsOf = _dt.datetime | str | None
@@ -38,7 +38,7 @@ def _in_range(col: Column, start: _dt.date, end: _dt.date) -> Column:
 def _rows_of_ids_in_range(raw: DataFrame, key: str, time: str, start: _dt.date, end: _dt.date) -> DataFrame:
     ids = raw.where(_in_range(F.col(time), start, end)).select(F.col(key).alias("_id")).distinct()
     # NULL ids form one order group too, so the ids are matched NULL-safely.
-    return raw.join(broadcast_if_small(ids), F.col(key).eqNullSafe(F.col("_id")), "left_semi")
+    return join_dimension(raw, ids, key, "left_semi", dim_key="_id", null_safe=True)
 
 
 def mart_for_range(
