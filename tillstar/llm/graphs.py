@@ -31,7 +31,10 @@ def least_reached(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces a task's edges (a, b) by one from each node to the smallest that it reaches."""
+    """Replaces a task's edges (a, b) by one from each node to the smallest that it reaches.
+
+    Tasks that make edges may pass them through this first, which saves turns.
+    """
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def stars() -> pa.RecordBatch:
@@ -49,10 +52,9 @@ def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(edges: DataFrame) -> DataFrame:
     """For every node of ``edges`` (a, b) its component: (node, component), the smallest node reached.
 
-    Tasks first shorten the edges that they hold, which leaves a node one smaller neighbour a
-    task. In each turn, edges then lead on to the smallest neighbour of their smaller end, and
-    those of one larger end meet in a task, which joins their smaller ends. It is over when no
-    node has two different labels. Every turn is written to the shared folder; only the number
+    In each turn, edges lead on to the smallest neighbour of their smaller end, and those of one
+    larger end meet in a task, which joins their smaller ends. It is over when no node has two
+    different labels. Every turn is written to the shared folder; only the number
     of unsettled nodes reaches the driver. Edges of a node to itself don't count.
     """
     spark = edges.sparkSession
@@ -62,7 +64,7 @@ def components(edges: DataFrame) -> DataFrame:
         df.write.parquet(folder)
         return spark.read.parquet(folder)
 
-    state = written(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).mapInArrow(shortened, "a long, b long"))
+    state = written(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while True:
         labels = state.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
             state.select(F.col("b").alias("node"), F.col("b").alias("label")))

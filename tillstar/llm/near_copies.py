@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.graphs import components
+from tillstar.llm.graphs import components, shortened
 from tillstar.llm.text import MIX, RollingHash, byte_view, mixed, slices, utf8, words
 from tillstar.session import new_run_folder
 
@@ -270,7 +270,7 @@ def _each_meeting(solve):
             yield _edges(found)
         yield _edges(list(solve(rows)))
 
-    return run
+    return lambda batches: shortened(run(batches))
 
 
 def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -320,7 +320,7 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
 
     entries = written(texts.mapInArrow(describe, "doc_id long, n_shingles long, entry long, sketch binary"))
     met = texts.select("text").mapInArrow(_candidates(n, percent), "meet long, a long, b long").repartition("meet").sortWithinPartitions("meet", "a")
-    candidates = met.mapInArrow(_meet, "a long, b long")
+    candidates = met.mapInArrow(lambda batches: shortened(_meet(batches)), "a long, b long")
     described = entries.filter("entry is not null").groupBy("entry").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
     close = meetings(in_blocks(components(candidates), SKETCH_BLOCK).join(described, "entry"), "size", "sketch").mapInArrow(
         _by_sketch(percent), "a long, b long")

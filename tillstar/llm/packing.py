@@ -24,6 +24,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -185,17 +186,14 @@ def pack_documents(documents: DataFrame, tokenizer: bytes, size: int = 4096, end
     runs = np.array(sorted(plan.runs), np.int64).reshape(-1, 4)
     shared = spark.sparkContext.broadcast((np.cumsum(counts, axis=1) - counts, runs[:, 0] << 44 | runs[:, 1], runs))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, deal: pd.Series, number: pd.Series) -> pd.DataFrame:
         before, keys, runs = shared.value
-        for batch in batches:
-            length, deal, number = (batch.column(c).to_numpy() for c in ("length", "deal", "number"))
-            number = number - 1 + before[length, deal]
-            run = runs[np.searchsorted(keys, length << 44 | number, side="right") - 1] if len(number) else runs[:0]
-            kept = batch.select([c for c in batch.schema.names if c not in ("deal", "number")])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(run[:, 2] + number - run[:, 1]), pa.array(run[:, 3])],
-                                             [*kept.schema.names, "sequence_id", "offset"])
+        number = number.to_numpy() - 1 + before[length, deal]
+        run = runs[np.searchsorted(keys, length.to_numpy() << 44 | number, side="right") - 1] if len(number) else runs[:0]
+        return pd.DataFrame({"sequence_id": run[:, 2] + number - run[:, 1], "offset": run[:, 3]})
 
     order = Window.partitionBy("length", "deal").orderBy("doc_id", "piece", "ids_crc32")
     numbered = pieces.withColumn("number", F.row_number().over(order).cast("long"))
-    return numbered.mapInArrow(place, pieces.drop("deal").withColumn("sequence_id", F.lit(0).cast("long"))
-                               .withColumn("offset", F.lit(0).cast("long")).schema)
+    placed = numbered.withColumn("place", place("length", "deal", "number"))  # the ids stay out of Python
+    return placed.select(*pieces.drop("deal").columns, "place.sequence_id", "place.offset")
