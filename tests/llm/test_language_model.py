@@ -42,3 +42,14 @@ def test_base_score_is_exact_and_model_beats_it(spark, monkeypatch, frequent):
 
 def test_empty(spark):
     assert language_model.score_documents(spark.createDataFrame([], SCHEMA), F.lit(False), bits=1 << 20).count() == 0
+
+
+@pytest.mark.parametrize("bits", [1 << 30, 1 << 20])
+def test_filter_grows_with_the_words(spark, bits):
+    """Unseen words score as unseen however many words were seen, with the filter whole or dealt out."""
+    texts = spark.range(400).select(F.col("id").alias("doc_id"), F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda i: F.concat(
+        F.when(F.col("id") % 40 == 0, "new").otherwise("w"), (F.col("id") * 1000 + i).cast("string"))), " ").alias("text"))
+    got = language_model.score_documents(texts, F.col("doc_id") % 40 == 0, bits=bits).filter("held_out").collect()
+    assert len(got) == 10
+    for r in got:
+        assert r.n_known == 1 and abs(r.score - r.base_score) < 0.01 * abs(r.base_score)

@@ -3,8 +3,12 @@
 Counts of words and of neighbouring pairs are summed over all training documents. Each count
 is rounded down to one of a few growing levels, and the n-gram enters the filter once for
 every level up to its own. Probing level after level until a miss gives the count back, never
-too low, and too high only by a false hit. The filter has a fixed number of bits, so it can be
-broadcast: pairs rarer than a least count, the smallest that keeps it under load, stay out.
+too low, and too high only by a false hit. The filter gets ``BITS_PER_KEY`` bits for every entry
+counted, so false hits stay as rare in a large corpus as in a small one.
+
+The filter is cut into chunks by ranges of the n-grams' hashes. A small one is broadcast whole. Of a
+larger one no task holds more than a chunk: the n-grams of the documents are sent to their
+chunks, and the counts back to the documents.
 
 A word's probability mixes the pair estimate count(before, word) / count(before) with the
 smoothed word estimate. Beside it stands a base score from exact word counts: the most frequent
@@ -16,7 +20,8 @@ that share an id share their scores' sums, so ids should be unique.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +32,13 @@ from tillstar.llm.text import MIX, RollingHash, byte_view, mixed, slices, utf8,
 from tillstar.session import new_run_folder
 
 SLICE_BYTES = 16 << 20
-FILTER_BITS = 1 << 28
-CHUNK_BITS = 1 << 19
+#: The largest filter that is broadcast whole.
+SHARED_BITS = 1 << 31
+CHUNK_BITS = 1 << 22
 PROBES = 4
-BITS_PER_KEY = 7
+BITS_PER_KEY = 12
+#: N-grams that a task gathers before it deals them out to their chunks.
+DEALT = 1 << 20
 FREQUENT = 1 << 17
 PAIR_WEIGHT = 0.1
 END = np.uint64(0x45D9F3B3335B369)
@@ -55,33 +63,63 @@ def level_of(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(LEVELS, counts, side="right")
 
 
-def _bits(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The chunk of each key and its places there."""
-    h = mixed(keys)
-    chunk = (h % np.uint64(bits // CHUNK_BITS)).astype(np.int64)
+def chunk_of(grams: np.ndarray, chunks: int) -> np.ndarray:
+    """The chunk of each n-gram, by the range of its hash."""
+    return ((mixed(grams) >> np.uint64(32)) * np.uint64(chunks) >> np.uint64(32)).astype(np.int64)
+
+
+def places(grams: np.ndarray, level: int | np.ndarray) -> np.ndarray:
+    """The bits of each n-gram's entry for a level, inside its chunk."""
+    h = mixed(grams + np.asarray(level, np.uint64) * MIX)
     one, two = mixed(h + MIX), mixed(h ^ MIX) | np.uint64(1)
-    return chunk, ((one[:, None] + two[:, None] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(CHUNK_BITS)).astype(np.int64)
+    return ((one[:, None] + two[:, None] * np.arange(PROBES, dtype=np.uint64)) & np.uint64(CHUNK_BITS - 1)).astype(np.int64)
+
+
+def fill(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The bytes of a chunk with these n-grams."""
+    bits = np.zeros(CHUNK_BITS, bool)
+    step = np.arange(levels.sum(dtype=np.int64)) - np.repeat(np.cumsum(levels, dtype=np.int64) - levels, levels) + 1
+    bits[places(np.repeat(grams, levels), step)] = True
+    return np.packbits(bits, bitorder="little")
 
 
 class CountFilter:
-    """Reads counts from the filter's bits."""
+    """Reads counts from the bytes of all chunks, or from one chunk for the n-grams that belong there."""
 
     def __init__(self, data: np.ndarray):
         self.data = data
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        found, alive = np.zeros(len(grams), np.int64), np.arange(len(grams))
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        found, alive = np.zeros(len(grams), np.uint8), np.arange(len(grams))
+        start = chunk_of(grams, len(self.data) * 8 // CHUNK_BITS) * CHUNK_BITS
         for level in range(1, len(LEVELS) + 1):
-            chunk, place = _bits(grams[alive] + np.uint64(level) * MIX, len(self.data) * 8)
-            at = chunk[:, None] * CHUNK_BITS + place
+            at = start[alive, None] + places(grams[alive], level)
             hit = (self.data[at >> 3] >> (at & 7).astype(np.uint8) & 1).all(axis=1)
             alive = alive[hit]
             if not len(alive):
                 break
             found[alive] = level
-        low = np.r_[0, LEVELS][found]
-        high = np.r_[0, LEVELS[1:] - 1, LEVELS[-1]][found]
-        return (low + high) / 2
+        return found
+
+
+def counts_at(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts that share each level."""
+    return ((np.r_[0, LEVELS] + np.r_[0, LEVELS[1:] - 1, LEVELS[-1]]) / 2)[levels]
+
+
+def by_chunk(grams: np.ndarray, chunks: int, *others: np.ndarray) -> list[pa.Array]:
+    """A row for each chunk: its number, then its n-grams and their values in ``others`` as bytes."""
+    chunk = chunk_of(grams, chunks)
+    order = np.argsort(chunk, kind="stable")
+    number, first = np.unique(chunk[order], return_index=True)
+    ends = np.r_[first, len(grams)]
+    return [pa.array(number), *(pa.Array.from_buffers(pa.binary(), len(number), [None, pa.py_buffer((ends * x.itemsize).astype(np.int32)), pa.py_buffer(x[order])])
+                                for x in (grams, *others))]
+
+
+def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values in all rows of a column of bytes."""
+    return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
@@ -101,40 +139,85 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return texts.sparkSession.read.parquet(folder)
 
 
-def build_filter(counts: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """The filter's bytes. Tasks set the bits of one chunk each; ``bits`` / 8 bytes reach the driver."""
-    held = counts.groupBy("pair", F.least("n", F.lit(10_000)).alias("n")).count().collect()  # at most 20,000 rows
-    keys = lambda least: sum(int(level_of(np.array([r["n"]]))[0]) * r["count"] for r in held if not r["pair"] or r["n"] >= least)
-    least = next((n for n in range(2, 10_001) if keys(n) * BITS_PER_KEY <= bits), 10_000)
+def deal_counts(counts: DataFrame, chunks: int) -> DataFrame:
+    """(chunk, grams, levels): what each chunk of the filter has to hold, in a few rows a task."""
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def dealt() -> pa.RecordBatch:
+            grams, levels = (np.concatenate(x) for x in zip(*held, strict=True))
+            return pa.RecordBatch.from_arrays(by_chunk(grams, chunks, levels), ["chunk", "grams", "levels"])
+
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            level = level_of(batch.column(1).to_numpy())
-            step = np.arange(level.sum()) - np.repeat(np.cumsum(level) - level, level) + 1
-            key = np.repeat(batch.column(0).to_numpy().view(np.uint64), level) + step.astype(np.uint64) * MIX
-            yield pa.RecordBatch.from_arrays([pa.array(_bits(key, bits)[0]), pa.array(key.view(np.int64))], ["chunk", "key"])
+            held.append((batch.column(0).to_numpy().view(np.uint64), level_of(batch.column(1).to_numpy()).astype(np.uint8)))
+            if sum(len(g) for g, _ in held) >= DEALT:
+                yield dealt()
+                held = []
+        if held:
+            yield dealt()
+
+    return counts.select("gram", "n").mapInArrow(run, "chunk long, grams binary, levels binary")
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maps: dict[int, np.ndarray] = {}
+
+def collect_filter(dealt: DataFrame, chunks: int) -> np.ndarray:
+    """The bytes of all chunks, on the driver."""
+
+    def run(table: pa.Table) -> pa.Table:
+        bits = fill(joined(table["grams"], np.uint64), joined(table["levels"], np.uint8))
+        return pa.table({"chunk": table["chunk"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
+
+    data = np.zeros((chunks, CHUNK_BITS // 8), np.uint8)
+    for r in dealt.groupBy("chunk").applyInArrow(run, "chunk long, bits binary").toLocalIterator():
+        data[r["chunk"]] = np.frombuffer(r["bits"], np.uint8)
+    return data.reshape(-1)
+
+
+def score_by_chunk(rows: DataFrame, dealt: DataFrame, chunks: int, score: Callable, schema: str) -> DataFrame:
+    """``score`` over all rows, with counts from a filter of which each task holds one chunk."""
+    spark, kind = rows.sparkSession, rows.schema["doc_id"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunk, place = _bits(batch.column(1).to_numpy().view(np.uint64), bits)
-            for c in np.unique(chunk).tolist():
-                maps.setdefault(c, np.zeros(CHUNK_BITS, bool))[place[chunk == c]] = True
-        packed = [np.packbits(m, bitorder="little").tobytes() for m in maps.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(maps), pa.int64()), pa.array(packed, pa.binary())], ["chunk", "bits"])
-
-    rows = (counts.filter((F.col("n") >= least) | ~F.col("pair")).select("gram", "n").mapInArrow(spread, "chunk long, key long")
-            .repartition("chunk").mapInArrow(fill, "chunk long, bits binary"))
-    data = np.zeros(bits // 8, np.uint8)
-    for r in rows.toLocalIterator():
-        at = r["chunk"] * CHUNK_BITS // 8
-        data[at : at + CHUNK_BITS // 8] = np.frombuffer(r["bits"], np.uint8)
-    return data
-
-
-def score_documents(documents: DataFrame, held_out, bits: int = FILTER_BITS) -> DataFrame:
+            for at, part in slices(utf8(batch.column(1)), SLICE_BYTES):
+                tokens, per_text = token_hashes(part)
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), x)
+                         for x in (batch.column(0).slice(at, len(part)), batch.column(2).slice(at, len(part)), pa.array(per_text))]
+                yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *lists, pa.array([tokens.tobytes()], pa.binary())], ["slice", "ids", "held", "sizes", "tokens"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                tokens = np.frombuffer(data.as_buffer(), np.uint64)
+                chunk, grams = by_chunk(np.unique(np.r_[tokens, pair_hashes(tokens)]), chunks)
+                yield pa.RecordBatch.from_arrays([chunk, pa.array([name] * len(chunk)), grams], ["chunk", "slice", "asked"])
+
+    def answer(table: pa.Table) -> pa.Table:
+        model = CountFilter(fill(joined(table["grams"], np.uint64), joined(table["levels"], np.uint8)))
+        asked = table.select(["slice", "asked"]).filter(table["slice"].is_valid())
+        found = [model.levels(np.frombuffer(x.as_buffer(), np.uint64)).tobytes() for x in asked["asked"]]
+        return pa.table({"slice": asked["slice"], "grams": asked["asked"], "levels": pa.array(found, pa.binary())})
+
+    def finish(table: pa.Table) -> pa.Table:
+        grams, levels = joined(table["grams"], np.uint64), joined(table["levels"], np.uint8)
+        order = np.argsort(grams)
+        grams, levels = grams[order], levels[order]
+        own = table.filter(table["tokens"].is_valid())
+        ids, held, sizes = (own[c][0].values for c in ("ids", "held", "sizes"))
+        return pa.Table.from_batches([score(ids, held, joined(own["tokens"], np.uint64), sizes.to_numpy(), lambda x: levels[np.searchsorted(grams, x)])])
+
+    folder = new_run_folder(spark, "token-slices")  # stored, so that a slice keeps its name when a task runs again
+    rows.mapInArrow(cut, f"slice string, ids array<{kind}>, held array<boolean>, sizes array<long>, tokens binary").write.parquet(folder)
+    cuts = spark.read.parquet(folder)
+    asked = cuts.select("slice", "tokens").mapInArrow(ask, "chunk long, slice string, asked binary")
+    answers = (dealt.unionByName(asked, allowMissingColumns=True).groupBy("chunk")
+               .applyInArrow(answer, "slice string, grams binary, levels binary"))
+    return cuts.unionByName(answers, allowMissingColumns=True).groupBy("slice").applyInArrow(finish, schema)
+
+
+def score_documents(documents: DataFrame, held_out, bits: int = SHARED_BITS) -> DataFrame:
     """Scores all documents by a model of those for which the condition ``held_out`` isn't true.
 
+    A filter of up to ``bits`` bits is broadcast, a larger one stays dealt out by chunk.
     Columns: doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (exact word counts) and score (the model), both log10 probabilities.
     """
@@ -142,40 +225,52 @@ def score_documents(documents: DataFrame, held_out, bits: int = FILTER_BITS) ->
     rows = documents.select("doc_id", F.col("text").cast("string"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = count_grams(rows.filter(~F.col("held_out")).select("text"))
     single = counts.filter(~F.col("pair")).select("gram", "n")
-    total, kinds = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    sizes = (counts.groupBy("pair", F.least("n", F.lit(10_000)).alias("least"))
+             .agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).collect())  # at most 20,000 rows
+    total, kinds = (sum(r[c] for r in sizes if not r["pair"]) for c in ("total", "kinds"))
+    keys = sum(r["kinds"] * (int(level_of(r["least"])) if r["least"] < 10_000 else len(LEVELS)) for r in sizes)
+    chunks = max(1, -(-keys * BITS_PER_KEY // CHUNK_BITS))
     spread = total + 0.5 * (kinds + 1)
     top = sorted((r["gram"], r["n"]) for r in single.orderBy(F.desc("n"), "gram").limit(FREQUENT).collect())
-    top = np.array(top, np.int64).reshape(-1, 2)
-    shared = spark.sparkContext.broadcast((CountFilter(build_filter(counts, bits)), top))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, (frequent, times) = shared.value[0], shared.value[1].T
-        names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"]
-        for batch in batches:
-            for at, part in slices(utf8(batch.column(1)), SLICE_BYTES // 4):
-                tokens, per_text = token_hashes(part)
-                word, of = np.unique(tokens, return_inverse=True)
-                pair, of_pair = np.unique(pair_hashes(tokens), return_inverse=True)
-                seen = model.counts(word)
-                before = np.r_[seen[np.searchsorted(word, END)], seen[of[:-1]]]
-                single = (seen[of] + 0.5) / spread
-                both = np.minimum(model.counts(pair)[of_pair], before) / np.maximum(before, 1)
-                score = np.log10(np.where(before > 0, (1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * both, single))
-                place = np.minimum(np.searchsorted(frequent, word.view(np.int64)), max(len(frequent) - 1, 0))
-                known = frequent[place] == word.view(np.int64) if len(frequent) else np.zeros(len(word), bool)
-                base = np.where(known, np.log10((times[place] + 0.5) / spread), 0.0) if len(frequent) else np.zeros(len(word))
-                starts = np.cumsum(per_text) - per_text
-                rare = ~known[of]
-                lists = np.r_[0, np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(at, len(part)), batch.column(2).slice(at, len(part)), pa.array(per_text),
-                    pa.array(np.add.reduceat(known[of].astype(np.int64), starts)), pa.array(np.add.reduceat(base[of], starts)),
-                    pa.array(np.add.reduceat(score, starts)),
-                    pa.ListArray.from_arrays(lists.astype(np.int32), pa.array(tokens[rare].view(np.int64)))], names)
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    common = spark.sparkContext.broadcast(np.array(top, np.int64).reshape(-1, 2))
+
+    def score(ids: pa.Array, held: pa.Array, tokens: np.ndarray, per_text: np.ndarray, levels: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
+        frequent, times = common.value.T
+        word, of = np.unique(tokens, return_inverse=True)
+        pair, of_pair = np.unique(pair_hashes(tokens), return_inverse=True)
+        seen = counts_at(levels(word))
+        before = np.r_[seen[np.searchsorted(word, END)], seen[of[:-1]]]
+        single = (seen[of] + 0.5) / spread
+        both = np.minimum(counts_at(levels(pair))[of_pair], before) / np.maximum(before, 1)
+        value = np.log10(np.where(before > 0, (1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * both, single))
+        place = np.minimum(np.searchsorted(frequent, word.view(np.int64)), max(len(frequent) - 1, 0))
+        known = frequent[place] == word.view(np.int64) if len(frequent) else np.zeros(len(word), bool)
+        base = np.where(known, np.log10((times[place] + 0.5) / spread), 0.0) if len(frequent) else np.zeros(len(word))
+        starts = np.cumsum(per_text) - per_text
+        rare = ~known[of]
+        lists = np.r_[0, np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))]
+        return pa.RecordBatch.from_arrays([
+            ids, held, pa.array(per_text), pa.array(np.add.reduceat(known[of].astype(np.int64), starts)),
+            pa.array(np.add.reduceat(base[of], starts)), pa.array(np.add.reduceat(value, starts)),
+            pa.ListArray.from_arrays(lists.astype(np.int32), pa.array(tokens[rare].view(np.int64)))],
+            ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
+
+    schema = (f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
+              "base_score double, score double, rare array<long>")
+    dealt = deal_counts(counts, chunks)
+    if chunks * CHUNK_BITS <= bits:
+        shared = spark.sparkContext.broadcast(CountFilter(collect_filter(dealt, chunks)))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at, part in slices(utf8(batch.column(1)), SLICE_BYTES // 4):
+                    yield score(batch.column(0).slice(at, len(part)), batch.column(2).slice(at, len(part)), *token_hashes(part), shared.value.levels)
+
+        scores = rows.mapInArrow(run, schema)
+    else:
+        scores = score_by_chunk(rows, dealt, chunks, score, schema)
     folder = new_run_folder(spark, "scores")
-    rows.mapInArrow(run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>").write.parquet(folder)
+    scores.write.parquet(folder)
     scored = spark.read.parquet(folder)
     value = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(spread)))
     rare = (scored.select("doc_id", F.explode("rare").alias("gram")).join(single, "gram", "left")
