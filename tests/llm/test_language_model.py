@@ -53,3 +53,10 @@ def test_filter_grows_with_the_words(spark, bits):
     assert len(got) == 10
     for r in got:
         assert r.n_known == 1 and abs(r.score - r.base_score) < 0.01 * abs(r.base_score)
+
+
+def test_pairs_seen_once_count(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    got = language_model.score_documents(spark.createDataFrame([(1, text, "a"), (2, text, "a")], SCHEMA), F.col("doc_id") == 2).filter("held_out").first()
+    weight, single = language_model.PAIR_WEIGHT, 1.5 / (51 + 0.5 * 52)  # every word and every pair was seen once
+    assert abs(got.score - 51 * math.log10((1 - weight) * single + weight)) < 1e-6

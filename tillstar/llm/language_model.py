@@ -32,6 +32,8 @@ from tillstar.llm.text import MIX, RollingHash, byte_view, mixed, slices, utf8,
 from tillstar.session import new_run_folder
 
 SLICE_BYTES = 16 << 20
+#: Text hashed at once; hashing takes some 40 times its size in memory.
+HASHED_BYTES = 1 << 20
 #: The largest filter that is broadcast whole.
 SHARED_BITS = 1 << 31
 CHUNK_BITS = 1 << 22
@@ -39,8 +41,11 @@ PROBES = 4
 BITS_PER_KEY = 12
 #: N-grams that a task gathers before it deals them out to their chunks.
 DEALT = 1 << 20
+#: N-grams that are looked up, or sent on to Spark, at once.
+AT_ONCE = 1 << 16
 FREQUENT = 1 << 17
-PAIR_WEIGHT = 0.1
+#: Share of the pair estimate. Held-out documents of 0.3 and 3 million training tokens are likeliest at 0.4, of 22 million at 0.5.
+PAIR_WEIGHT = 0.4
 END = np.uint64(0x45D9F3B3335B369)
 #: Counts that the filter tells apart: every integer at first, then steps of a fifth.
 LEVELS = np.unique(np.floor(1.2 ** np.arange(220)).astype(np.int64))
@@ -48,9 +53,13 @@ LEVELS = np.unique(np.floor(1.2 ** np.arange(220)).astype(np.int64))
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's lower-cased words and then its end, and how many each text has."""
-    flat, per_text = words(texts, lower=True)
-    data, offsets = byte_view(flat.cast(pa.large_string()))
-    return np.insert(RollingHash(data).of(offsets[:-1], offsets[1:]), np.cumsum(per_text), END), per_text + 1
+    tokens, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for _, part in slices(texts, HASHED_BYTES):
+        flat, per_text = words(part, lower=True)
+        data, offsets = byte_view(flat.cast(pa.large_string()))
+        tokens.append(np.insert(RollingHash(data).of(offsets[:-1], offsets[1:]), np.cumsum(per_text), END))
+        sizes.append(per_text + 1)
+    return np.concatenate(tokens), np.concatenate(sizes)
 
 
 def pair_hashes(tokens: np.ndarray) -> np.ndarray:
@@ -90,6 +99,9 @@ class CountFilter:
         self.data = data
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._levels(grams[i : i + AT_ONCE]) for i in range(0, max(len(grams), 1), AT_ONCE)])
+
+    def _levels(self, grams: np.ndarray) -> np.ndarray:
         found, alive = np.zeros(len(grams), np.uint8), np.arange(len(grams))
         start = chunk_of(grams, len(self.data) * 8 // CHUNK_BITS) * CHUNK_BITS
         for level in range(1, len(LEVELS) + 1):
@@ -131,11 +143,11 @@ def count_grams(texts: DataFrame) -> DataFrame:
                 tokens, _ = token_hashes(part)
                 for pair, grams in ((False, tokens), (True, pair_hashes(tokens))):
                     gram, n = np.unique(grams, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(np.full(len(gram), pair)), pa.array(n)], ["gram", "pair", "n"])
+                    counted = pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(np.full(len(gram), pair)), pa.array(n)], ["gram", "pair", "n"])
+                    yield from (counted.slice(i, AT_ONCE) for i in range(0, len(gram), AT_ONCE))
 
     folder = new_run_folder(texts.sparkSession, "language-model")
-    (texts.mapInArrow(run, "gram long, pair boolean, n long").groupBy("gram", "pair").agg(F.sum("n").alias("n"))
-     .filter("n > 1 or not pair").write.parquet(folder))
+    texts.mapInArrow(run, "gram long, pair boolean, n long").groupBy("gram", "pair").agg(F.sum("n").alias("n")).write.parquet(folder)
     return texts.sparkSession.read.parquet(folder)
 
 
