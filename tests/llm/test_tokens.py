@@ -58,6 +58,15 @@ def test_context_limits(spark):
         assert abs(r.quantile - sum(n <= limit for n in lengths) / len(lengths)) < 1e-12
 
 
+def test_context_limits_that_no_document_has(spark):
+    lengths = spark.createDataFrame([(3,), (10,), (10,), (5000,)], "length long")
+    got = {r.context_limit: r for r in token_counts.context_limits(lengths, [5, 10, 4096, 8192]).collect()}
+    assert sorted(got) == [3, 5, 10, 4096, 5000, 8192]
+    assert [(got[x].documents, got[x].documents_longer, got[x].kept_tokens, got[x].lost_tokens) for x in (5, 10, 4096, 8192)] == [
+        (0, 3, 18, 5005), (2, 1, 33, 4990), (0, 1, 4119, 904), (0, 0, 5023, 0)]
+    assert token_counts.context_limits(lengths.limit(0), [5]).count() == 0
+
+
 def test_packing_places_every_piece_once(spark):
     raw = bpe.read_vocabulary("word_bpe_49k.json")
     known = Tokenizer.from_str(raw.decode())

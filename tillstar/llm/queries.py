@@ -33,10 +33,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
 
 
+USUAL_LIMITS = [2**k for k in range(9, 18)]
+
+
 def context_limits(spark: SparkSession, folder: str) -> DataFrame:
-    """What each context limit keeps and loses of the documents' tokens."""
+    """What each context limit keeps and loses of the documents' tokens, the usual limits of 512 to 131,072 included."""
     lengths = token_counts.token_lengths(table(spark, folder, "documents"), bpe.read_vocabulary("byte_bpe_50k.tiktoken"))
-    return token_counts.context_limits(lengths)
+    return token_counts.context_limits(lengths, USUAL_LIMITS)
 
 
 def byte_encoding(spark: SparkSession, folder: str) -> DataFrame:
