@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import bpe, language_model, near_copies, neighbours, packing, quality, repeats, token_counts, url_rules
+from tillstar.llm import bpe, collocations, language_model, near_copies, neighbours, packing, quality, repeats, secrets, token_counts, url_rules
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,17 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of all documents; a fifth, by a checksum of the id, is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return language_model.score_documents(table(spark, folder, "documents"), held_out)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with the counts and a digest of those found by pattern."""
+    found, patterns = secrets.secrets(table(spark, folder, "documents")), secrets.KINDS[:3]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, patterns), F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*patterns))), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(table(spark, folder, "documents"), top=2000, least=10)
