@@ -5,8 +5,9 @@ count of the phrase, ``l`` and ``r`` are those of the two parts that a cut leave
 cut counts. A phrase that mostly occurs inside a longer one is left out.
 
 1. *Counts.* A slice of texts is counted before anything is sent, so a phrase leaves a slice
-   once, however common it is. Only phrases that occur ``least`` times go on; so do then all
-   of their parts, which occur at least as often.
+   once, however common it is. A phrase that occurs ``least`` times consists of pairs of words that do,
+   so hashes of pairs are counted first, and phrases with a rarer pair are never sent. The filter that
+   says so has ``FILTER_BITS`` bits at most; it errs towards sending, and counts of phrases are exact.
 2. *Prefix order.* Sorted by first, second and third word, every phrase follows its
    beginnings. One pass in step over the sorted stream gives each phrase the counts of its left
    parts, and each pair of words its commonest extension to the right.
@@ -30,11 +31,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.text import byte_view, slices, utf8
+from tillstar.llm.text import MIX, RollingHash, byte_view, mixed, slices, utf8
 from tillstar.session import new_run_folder
 
 SLICE_BYTES = 12 << 20
 DEALS = 16
+FILTER_BITS = 1 << 30
 LINE, BLANK, NOTHING = (pa.scalar(x, pa.large_string()) for x in ("\n", " ", ""))
 WORD, SPACE, BREAK = 0, 1, 2
 KINDS = np.full(256, WORD, np.uint8)
@@ -60,50 +62,87 @@ def piece_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, text, piece
 
 
-def phrase_counts(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Phrases of one to three words as ``lang \\n words``, and how often each occurs; ``lang \\n`` counts all words."""
-    words, text, piece = piece_words(texts)
-    if not len(words):
-        return
-    words = words.dictionary_encode()
-    code, vocabulary = words.indices.to_numpy().astype(np.int64), words.dictionary
-    langs = pc.binary_join_element_wise(langs, NOTHING, LINE).dictionary_encode()
-    lang = langs.indices.to_numpy().astype(np.int64)[text]
-    totals = np.bincount(lang, minlength=len(langs.dictionary))
-    yield langs.dictionary, totals
-    size = len(vocabulary)
-    at, group = np.arange(len(code)), lang
-    for n in range(3):
-        if n:
-            goes_on = at + n < len(code)
-            at, group = at[goes_on], group[goes_on]
-            goes_on = piece[at + n] == piece[at]
-            at, group = at[goes_on], group[goes_on]
-        distinct, group, times = np.unique(group * size + code[at + n], return_inverse=True, return_counts=True)
-        before, last = distinct // size, vocabulary.take(pa.array(distinct % size))
-        if n:
-            phrases = pc.binary_join_element_wise(phrases.take(pa.array(before)), last, BLANK)
-        else:
-            phrases = pc.binary_join_element_wise(langs.dictionary.take(pa.array(before)), last, NOTHING)
-        yield phrases, times
+class Slice:
+    """The words of some texts: number, language and piece of each, with both vocabularies."""
 
+    def __init__(self, texts: pa.Array, langs: pa.Array):
+        words, text, self.piece = piece_words(texts)
+        words, langs = words.dictionary_encode(), pc.binary_join_element_wise(langs, NOTHING, LINE).dictionary_encode()
+        self.code, self.vocabulary = words.indices.to_numpy().astype(np.int64), words.dictionary
+        self.lang, self.langs = langs.indices.to_numpy().astype(np.int64)[text], langs.dictionary
 
-def count_phrases(documents: DataFrame, least: int) -> DataFrame:
-    """(lang, w1, w2, w3, n) of phrases of up to three words that occur ``least`` times; all NULL: all words."""
+    def pairs(self) -> np.ndarray:
+        """Where a word is followed by another one in its piece."""
+        return np.flatnonzero(self.piece[1:] == self.piece[:-1])
+
+    def hashes(self, at: np.ndarray) -> np.ndarray:
+        """Hashes of the pairs of words at these places, with their language."""
+        word, lang = (RollingHash(data).of(ends[:-1], ends[1:]) for data, ends in map(byte_view, (self.vocabulary, self.langs)))
+        return mixed(mixed(word[self.code[at]] * MIX + word[self.code[at + 1]]) + lang[self.lang[at]])
+
+    def phrases(self, at: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """Words, the pairs at these places and three words made of such pairs, as ``lang \\n words``, with their
+        counts; ``lang \\n`` counts all words."""
+        yield self.langs, np.bincount(self.lang, minlength=len(self.langs))
+        size, every = len(self.vocabulary), np.arange(len(self.code))
+        three = at[:-1][at[1:] == at[:-1] + 1]
+        names, group = self.langs, self.lang
+        for n, (places, gap) in enumerate(((every, NOTHING), (at, BLANK), (three, BLANK))):
+            distinct, number, times = np.unique(group[places] * size + self.code[places + n], return_inverse=True, return_counts=True)
+            names = pc.binary_join_element_wise(names.take(pa.array(distinct // size)), self.vocabulary.take(pa.array(distinct % size)), gap)
+            group = np.zeros(len(self.code), np.int64)
+            group[places] = number
+            yield names, times
+
+
+def read_slices(documents: DataFrame, use, schema: str) -> DataFrame:
+    """The batches that ``use`` makes of each slice of (lang, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = pc.fill_null(batch.column(0).cast(pa.large_string()), "und")
             for at, part in slices(pc.ascii_lower(utf8(batch.column(1))), SLICE_BYTES):
-                for phrase, times in phrase_counts(part, langs.slice(at, len(part))):
-                    for k in range(0, len(phrase), 100_000):
-                        yield pa.RecordBatch.from_arrays([phrase.slice(k, 100_000).cast(pa.string()), pa.array(times[k : k + 100_000])], ["phrase", "n"])
+                for key, times in use(Slice(part, langs.slice(at, len(part)))):
+                    for k in range(0, len(key), 100_000):
+                        yield pa.RecordBatch.from_arrays([key.slice(k, 100_000), pa.array(times[k : k + 100_000])], ["key", "n"])
+
+    return documents.select(F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(run, schema)
+
+
+def common_pairs(documents: DataFrame, least: int) -> np.ndarray:
+    """A filter that holds the hash of every pair of words that occurs ``least`` times, as bytes of bits."""
+
+    def count(part: Slice) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        pair, times = np.unique(part.hashes(part.pairs()), return_counts=True)
+        yield pa.array(pair.view(np.int64)), times
+
+    folder = new_run_folder(documents.sparkSession, "collocations")
+    counted = read_slices(documents, count, "key long, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    counted.filter(F.col("n") >= least).select("key").write.parquet(folder)
+    pairs = documents.sparkSession.read.parquet(folder)
+    bits = min(FILTER_BITS, 1 << max(15, (32 * pairs.count()).bit_length()))
+    place = F.pmod("key", F.lit(bits)) + 1
+    blocks = pairs.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros((bits >> 15, 4096), np.uint8)
+    for r in blocks.toLocalIterator():  # at most FILTER_BITS in all
+        marks[r["block"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return marks.reshape(-1)
+
+
+def count_phrases(documents: DataFrame, least: int) -> DataFrame:
+    """(lang, w1, w2, w3, n) of phrases of up to three words that occur ``least`` times; all NULL: all words."""
+    shared = documents.sparkSession.sparkContext.broadcast(common_pairs(documents, least))
+
+    def count(part: Slice) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        at, marks = part.pairs(), shared.value
+        bit = part.hashes(at) & np.uint64(len(marks) * 8 - 1)
+        common = marks[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
+        yield from ((phrase.cast(pa.string()), times) for phrase, times in part.phrases(at[common == 1]))
 
-    texts = documents.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    key, words = F.col("phrase"), F.split(F.substring_index("phrase", "\n", -1), " ")
-    counted = texts.mapInArrow(run, "phrase string, n long").repartition("phrase").groupBy("phrase").agg(F.sum("n").alias("n"))
+    key, words = F.col("key"), F.split(F.substring_index("key", "\n", -1), " ")
+    counted = read_slices(documents, count, "key string, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
     return counted.filter((F.col("n") >= least) | key.endswith("\n")).select(
-        F.expr("substring(phrase, 1, length(phrase) - length(substring_index(phrase, '\n', -1)) - 1)").alias("lang"),
+        F.expr("substring(key, 1, length(key) - length(substring_index(key, '\n', -1)) - 1)").alias("lang"),
         F.nullif(F.get(words, F.lit(0)), F.lit("")).alias("w1"), F.get(words, F.lit(1)).alias("w2"), F.get(words, F.lit(2)).alias("w3"), "n")
 
 
