@@ -60,3 +60,12 @@ def _python_rules():
         ("At Risk", lambda r, f, m: r <= 2 and f >= 3),
         ("Hibernating", lambda r, f, m: r <= 2 and f <= 2),
     ]
+
+
+def test_retention_is_rounded_once(spark):
+    # 75 of 150,001 customers are 0.04999... percent, which is 0.0 and not 0.1.
+    first, later = _dt.date(2025, 1, 5), _dt.date(2025, 2, 5)
+    ids = spark.range(150_001).selectExpr("concat('C', id) AS customer_id", "id")
+    sales = ids.selectExpr("customer_id", f"DATE'{first}' AS order_date").unionByName(ids.where("id < 75").selectExpr("customer_id", f"DATE'{later}' AS order_date"))
+    got = segments.customer_cohort_retention(sales.selectExpr("*", "1.00BD AS total_amount")).where("months_since_first = 1").first()
+    assert (got.cohort_customers, got.active_customers, got.retention_pct) == (150_001, 75, Decimal("0.0"))

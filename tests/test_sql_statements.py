@@ -17,7 +17,9 @@ UNORDERED = [
     "raw_feed_profile", "harmonized_category_revenue", "price_band_outliers", "store_daily_sales",
     "order_status_revenue", "executive_kpis", "tier_channel_summary", "tier_distribution", "tier_share",
     "filter_options", "static_report", "duplicate_order_ids", "country_value_violations",
-    "nonpositive_amount_sales", "web_csv_roundtrip", "pos_csv_roundtrip",
+    "nonpositive_amount_sales", "web_csv_roundtrip", "pos_csv_roundtrip", "customer_cohort_retention",
+    "product_recommendations", "sale_customer_tiers", "unique_customers_by_range", "resent_orders", "unusual_revenue_days",
+    "dashboard_refresh",
 ]
 ORDERED = ["daily_mart_sorted", "product_performance", "top_products", "category_summary", "country_revenue",
            "daily_revenue_trend"]

@@ -15,8 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators import catalog, cleansing, marts, profiling, quality, reconcile, reports, segments
-from tillstar.plans import exports, incremental, warehouse
+from tillstar.operators import (
+    catalog, cleansing, customers_over_time, history, marts, profiling, quality, recommendations, reconcile, reports, resends, segments,
+)
+from tillstar.plans import dashboard, exports, incremental, warehouse
 from tillstar.session import new_run_folder
 from tillstar.sources import feeds
 from tillstar.sources.tables import TableStore, publish_view, scan_table
@@ -239,6 +241,37 @@ def customer_cohort_retention(spark: SparkSession, folder: str, as_of: AsOf = No
     return segments.customer_cohort_retention(_fact(spark, folder, as_of))
 
 
+def product_recommendations(spark: SparkSession, folder: str, k: int = 10, as_of: AsOf = None) -> DataFrame:
+    """For each product the ``k`` products whose buyers overlap most with its own."""
+    return recommendations.product_recommendations(_fact(spark, folder, as_of), k)
+
+
+def sale_customer_tiers(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Every sale with the tier its customer had at that time."""
+    return customers_over_time.sale_customer_tiers(_fact(spark, folder, as_of))
+
+
+def unique_customers_by_range(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
+    """Exact unique customers of every range of months and filter choice.
+
+    They come from table ``daily_customer_returns``, which answers any range of days without the sales.
+    """
+    returns = customers_over_time.daily_customer_returns(_fact(spark, folder, as_of))
+    return customers_over_time.unique_customers_by_range(_store(spark, store_root).publish_table(returns, "daily_customer_returns"))
+
+
+def resent_orders(spark: SparkSession, folder: str, gap: _dt.timedelta = _dt.timedelta(hours=1), as_of: AsOf = None) -> DataFrame:
+    """Sales sent again under a new order id within ``gap``, with the order they repeat."""
+    web, pos = feeds.read_feeds(spark, folder)
+    return resends.resent_orders(cleansing.silver_web(web, as_of), cleansing.silver_pos(pos, as_of), gap)
+
+
+def conformed_sales_history(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
+    """What conformed sales held at any past moment, written to table ``conformed_sales_history``."""
+    web, pos = feeds.read_feeds(spark, folder)
+    return _store(spark, store_root).publish_table(history.conformed_sales_history(web, pos, as_of), "conformed_sales_history")
+
+
 # -- dashboard and static report ---------------------------------------------
 # With ``store_root`` these read the tables of a built warehouse there and leave the raw feeds alone.
 def daily_mart_sorted(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
@@ -323,6 +356,22 @@ def daily_revenue_trend(
     return reports.daily_revenue_trend(_mart(spark, folder, as_of, store_root))
 
 
+def unusual_revenue_days(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
+    """Daily revenue per channel against what is usual for the weekday."""
+    return reports.unusual_revenue_days(reports.daily_revenue_trend(_mart(spark, folder, as_of, store_root)))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
+    """KPIs of every dashboard filter choice, written with the other panels from the stored warehouse.
+
+    With ``store_root`` the warehouse built there is taken as it stands; else one is built first.
+    """
+    store = _store(spark, store_root)
+    if not store_root:
+        build_warehouse(spark, folder, as_of, store.root)
+    return dashboard.refresh_dashboard(store)
+
+
 def static_report(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
     """The four panels of the static report as one long table."""
     if store_root:

@@ -54,7 +54,8 @@ def bronze_pos(raw: DataFrame, as_of: AsOf = None) -> DataFrame:
     return _stamp(raw, as_of)
 
 
-def _tie_columns(df: DataFrame, key: str, newest: list[str]) -> list[str]:
+def tie_columns(df: DataFrame, key: str, newest: list[str]) -> list[str]:
+    """The columns that settle ties between versions of an order, in feed order."""
     skip = {key} | set(newest) | AUDIT_COLUMNS
     return [c for c in df.columns if c not in skip]
 
@@ -67,13 +68,13 @@ def dedup_web(bronze: DataFrame, count_as: str | None = None) -> DataFrame:
     adds each order's raw row count.
     """
     newest = [c for c in WEB_ORDER_BY_NEWEST if c in bronze.columns]
-    return keep_latest(bronze, ["order_id"], newest, _tie_columns(bronze, "order_id", newest), count_as)
+    return keep_latest(bronze, ["order_id"], newest, tie_columns(bronze, "order_id", newest), count_as)
 
 
 def dedup_pos(bronze: DataFrame, count_as: str | None = None) -> DataFrame:
     """Newest row per ``receipt_no``, ordered as :func:`dedup_web`."""
     newest = [c for c in POS_ORDER_BY_NEWEST if c in bronze.columns]
-    return keep_latest(bronze, ["receipt_no"], newest, _tie_columns(bronze, "receipt_no", newest), count_as)
+    return keep_latest(bronze, ["receipt_no"], newest, tie_columns(bronze, "receipt_no", newest), count_as)
 
 
 def web_validity(as_of: AsOf = None, blocked_country: str = config.WEB_BLOCKED_COUNTRY) -> Column:
@@ -108,9 +109,9 @@ def valid_pos(df: DataFrame, as_of: AsOf = None) -> DataFrame:
     return df.where(pos_validity(as_of))
 
 
-def standardize_web(df: DataFrame, as_of: AsOf = None) -> DataFrame:
-    """Web rows in the shared sales shape."""
-    return df.select(
+def web_sale(as_of: AsOf = None) -> list[Column]:
+    """A web row's columns in the shared sales shape."""
+    return [
         F.col("order_id"),
         F.col("order_date"),
         midnight_timestamp("order_date").alias("transaction_timestamp"),
@@ -127,12 +128,17 @@ def standardize_web(df: DataFrame, as_of: AsOf = None) -> DataFrame:
         F.col("platform"),
         F.lit(config.WEB).alias("sales_channel"),
         as_of_timestamp(as_of).alias("_transformed_at"),
-    )
+    ]
 
 
-def standardize_pos(df: DataFrame, as_of: AsOf = None) -> DataFrame:
-    """Receipt rows in the shared sales shape, plus store, register and cashier."""
-    return df.select(
+def standardize_web(df: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Web rows in the shared sales shape."""
+    return df.select(*web_sale(as_of))
+
+
+def pos_sale(as_of: AsOf = None) -> list[Column]:
+    """A receipt row's columns in the shared sales shape, plus store, register and cashier."""
+    return [
         F.col("receipt_no").alias("order_id"),
         F.col("sale_datetime").alias("transaction_timestamp"),
         date_of("sale_datetime").alias("order_date"),
@@ -152,7 +158,12 @@ def standardize_pos(df: DataFrame, as_of: AsOf = None) -> DataFrame:
         F.col("cashier_id"),
         F.lit(config.POS).alias("sales_channel"),
         as_of_timestamp(as_of).alias("_transformed_at"),
-    )
+    ]
+
+
+def standardize_pos(df: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Receipt rows in the shared sales shape, plus store, register and cashier."""
+    return df.select(*pos_sale(as_of))
 
 
 def silver_web(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:

@@ -194,3 +194,46 @@ def static_report(mart: DataFrame, products: DataFrame, customers: DataFrame) ->
         F.col("total_revenue").cast(value).alias("value"),
     )
     return daily.unionByName(category).unionByName(tiers).unionByName(countries)
+
+
+def filter_kpis(mart: DataFrame) -> DataFrame:
+    """Headline KPIs of every pair of dashboard filter choices, pairs without sales included.
+
+    One pass over the mart answers all filters; the choices themselves are a few values each.
+    """
+    choices = mart.agg(*(F.array_union(F.array(F.lit(config.ALL)), F.collect_set(c)).alias(c) for c in ("sales_channel", "country")))
+    pairs = choices.select(F.explode("sales_channel").alias("sales_channel"), "country").select("sales_channel", F.explode("country").alias("country"))
+    every = lambda c: F.when(F.grouping(c) == 1, F.lit(config.ALL)).otherwise(F.col(c)).alias(f"_{c}")
+    totals = mart.cube("sales_channel", "country").agg(
+        every("sales_channel"), every("country"), sum_money("total_revenue").alias("revenue"),
+        F.sum("total_orders").alias("orders"), F.sum("total_units_sold").alias("units"),
+    ).drop("sales_channel", "country")
+    joined = pairs.join(totals, (pairs["sales_channel"] == totals["_sales_channel"]) & (pairs["country"] == totals["_country"]), "left")
+    zero = lambda c, kind: F.coalesce(F.col(c), F.lit(0)).cast(kind)
+    filled = joined.select("sales_channel", "country", zero("revenue", "decimal(18,2)").alias("total_revenue"),
+                           zero("orders", "bigint").alias("total_orders"), zero("units", "bigint").alias("total_units"))
+    return filled.withColumn("aov", safe_ratio("total_revenue", "total_orders").cast("decimal(18,2)"))
+
+
+USUAL_DAYS = [7 * k for k in range(1, 9)]
+
+
+def unusual_revenue_days(trend: DataFrame) -> DataFrame:
+    """Each channel's revenue of every day beside the median of the same weekday in the eight weeks before.
+
+    ``trend`` is :func:`daily_revenue_trend`. Days without sales count as 0. A day is ``high`` above twice the usual
+    revenue and ``low`` below half of it; with fewer than four days to compare there is no verdict.
+    """
+    spans = trend.groupBy("sales_channel").agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    latest = F.max("last").over(Window.partitionBy())  # over one row for each channel
+    calendar = spans.withColumn("latest", latest).select("sales_channel", F.explode(F.sequence("first", "latest")).alias("order_date"))
+    revenue = F.coalesce("daily_revenue", F.lit(0)).cast("decimal(18,2)").alias("daily_revenue")
+    days = calendar.join(trend, ["sales_channel", "order_date"], "left").select("order_date", "sales_channel", revenue)
+    later = F.explode(F.transform(F.array(*map(F.lit, USUAL_DAYS)), lambda n: F.date_add("order_date", n))).alias("order_date")
+    earlier = days.select(later, "sales_channel", "daily_revenue").groupBy("order_date", "sales_channel").agg(F.sort_array(F.collect_list("daily_revenue")).alias("r"))
+    middle = F.get("r", F.floor((F.size("r") - 1) / 2).cast("int")) + F.get("r", F.floor(F.size("r") / 2).cast("int"))
+    usual = F.when(F.size("r") >= 4, F.round(middle / F.lit(2).cast("decimal(1,0)"), 2)).cast("decimal(18,2)").alias("usual_revenue")
+    compared = days.join(earlier, ["order_date", "sales_channel"], "left").select("order_date", "sales_channel", "daily_revenue", usual)
+    day, usual = F.col("daily_revenue"), F.col("usual_revenue")
+    verdict = F.when(usual.isNull(), None).when(day > 2 * usual, "high").when(2 * day < usual, "low").otherwise("normal")
+    return compared.withColumn("verdict", verdict)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar import config
-from tillstar.functions import as_of_date
+from tillstar.functions import as_of_date, ratio_to_cents
 
 AsOf = _dt.datetime | str | None
 
@@ -95,7 +95,7 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
         .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since_first"))
         .agg(F.count("*").alias("active_customers"), F.sum("revenue").cast("decimal(18,2)").alias("total_revenue"))
     )
-    share = F.round(F.lit(100).cast("decimal(20,0)") * F.col("active_customers") / F.col("cohort_customers"), 1)
+    share = ratio_to_cents(100 * F.col("active_customers"), F.col("cohort_customers"), 1)
     return active.join(sizes, "cohort_month").select(
         "cohort_month", "months_since_first", "cohort_customers", "active_customers",
         share.cast("decimal(4,1)").alias("retention_pct"), "total_revenue",

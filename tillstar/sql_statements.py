@@ -41,6 +41,12 @@ RELATIONS: dict[str, tuple[str, tuple[str, ...]]] = {
     "daily_revenue_trend": ("tillstar.operators", ("daily_channel_performance",)),
     "static_report": ("tillstar.operators", ("daily_channel_performance", "dim_products", "dim_customers")),
     "customer_cohort_retention": ("tillstar.operators", ("fact_sales",)),
+    "product_recommendations": ("tillstar.operators", ("fact_sales",)),
+    "sale_customer_tiers": ("tillstar.operators", ("fact_sales",)),
+    "unique_customers_by_range": ("tillstar.operators", ("fact_sales",)),
+    "resent_orders": ("tillstar.operators", ("silver_web_sales", "silver_pos_sales")),
+    "unusual_revenue_days": ("tillstar.operators", ("daily_revenue_trend",)),
+    "dashboard_refresh": ("tillstar.plans", ("daily_channel_performance",)),
     "store_daily_sales": ("tillstar.operators", ("silver_pos_sales",)),
     "order_status_revenue": ("tillstar.operators", ("fact_sales",)),
     "nonpositive_amount_sales": ("tillstar.operators", ("fact_sales",)),
@@ -150,4 +156,7 @@ def statement(name: str, as_of: _dt.datetime | None = None, params: dict[str, st
     if not deps:
         return body(name)
     ctes = ",\n".join(c for dep in deps for c in ctes_of(dep))
-    return f"WITH {ctes}\n{body(name)}"
+    own = body(name)
+    if own.startswith("WITH"):  # a statement has one list of named relations
+        own = f"SELECT * FROM (\n{own}\n)"
+    return f"WITH {ctes}\n{own}"
