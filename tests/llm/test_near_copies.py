@@ -57,6 +57,7 @@ def brute(rows, n, percent):
 def test_near_copies_match_all_pairs(spark, monkeypatch, n, percent, block):
     monkeypatch.setattr(near_copies, "BLOCK", block)
     monkeypatch.setattr(near_copies, "SKETCH_BLOCK", 2 * block)
+    monkeypatch.setattr(near_copies, "COMMON", block // 3 + 2)  # with small blocks, common segments are passed on in parts
     rows = sample_rows()
     got = near_copies.near_copies(spark.createDataFrame(rows, SCHEMA).repartition(4), n, percent).collect()
     assert len(got) == len(rows)

@@ -4,10 +4,11 @@ Two documents link when the Jaccard similarity of their sets reaches a threshold
 exact: no link between different texts is lost, whatever the sizes of groups.
 
 1. *Candidates.* A set is cut by hash range into so many segments that two linked sets must
-   agree on one whole segment. Only documents that nearly equal each other do, however many
-   share a common passage. Documents of one set are one entry from here on.
-2. *Sketches.* Documents that share passages may agree on a segment by chance, and such chains
-   connect thousands. So connected entries first meet with sketches of ``SKETCH`` bits that
+   agree on ``spare`` + 1 whole segments. So each set may leave out its ``spare`` commonest ones: the
+   rarest one that a pair agrees on always stays. What common passages bring together by
+   chance is mostly left out that way. Documents of one set are one entry from here on.
+2. *Sketches.* Documents that share passages may still agree on a segment by chance, and such chains
+   can connect many. So connected entries first meet with sketches of ``SKETCH`` bits that
    bound from below in how many n-grams two sets differ; only what they leave stays connected.
 3. *Signature trees.* Entries still connected meet in one task with their whole sets.
    A tree over them holds OR-combined token bitmaps and size ranges; a dual traversal drops
@@ -16,7 +17,7 @@ exact: no link between different texts is lost, whatever the sizes of groups.
    blocks, so a task never holds more than two blocks.
 4. *Groups.* Links that join entries form components, found in turns over DataFrames.
 
-A task sends each segment at most once, whatever the number of its documents that hold it.
+A slice sends each set once, whatever the number of its documents that have it.
 
 Defined cases: words are runs without ASCII white space, A-Z lower-cased; a text with fewer
 words than n is one n-gram; NULL and blank texts have none and link with nothing. Repeated ids
@@ -30,17 +31,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.graphs import components, shortened
 from tillstar.llm.text import MIX, RollingHash, byte_view, mixed, slices, utf8, words
+from tillstar.operators.joins import broadcast_if_small
 from tillstar.session import new_run_folder
 
 SLICE_BYTES = 2 << 20
 BLOCK = 1500
 SKETCH = 1024
 SKETCH_BLOCK = 8192
+#: Number of sets from which on a segment counts as common.
+COMMON = 1 << 20
+#: Most documents named in a broadcast; more are joined by a shuffle of the texts.
+BROADCAST_ROWS = 500_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,27 +84,37 @@ def sketch(grams: np.ndarray) -> bytes:
     return np.packbits(np.bincount((grams % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1).tobytes()
 
 
-def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the set's segments, for both ranges of sizes that it shares with possible partners."""
-    ratio, n, keys = 100 / percent, len(grams), []
+def segment_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the set's segments, for both ranges of sizes that it shares with possible partners.
+
+    Beside each stands a code: 4 * the number of commonest segments that the set may leave out,
+    + 2 for the second range, + 1 for a segment without n-grams.
+    """
+    ratio, n, keys, codes = 100 / percent, len(grams), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     level = int(math.log(n) / math.log(ratio) + 1e-9)
     sums = np.r_[np.uint64(0), np.cumsum(mixed(grams + ODD), dtype=np.uint64)]
-    for top in (level, level + 1):
+    for second, top in enumerate((level, level + 1)):
         largest = math.ceil(ratio ** (top + 1) + 1e-6)
         differ = int(2 * largest * (100 - percent) / (100 + percent) + 1e-9)  # most grams in one set only
-        spare = differ // 16
+        if not differ:  # only equal sets link, and these are one entry
+            continue
+        spare = 1 + differ // 4
         count = differ + 1 + spare
-        borders = np.arange(1, count, dtype=np.uint64) * np.uint64(2**64 // count - (count == 1))
+        borders = np.arange(1, count, dtype=np.uint64) * np.uint64(2**64 // count)
         cuts = np.r_[0, np.searchsorted(grams, borders), n]
         of = mixed(sums[cuts[1:]] - sums[cuts[:-1]] + (np.arange(count) + (top << 32)).astype(np.uint64) * ODD)
-        filled = cuts[1:] > cuts[:-1]
-        # spare + 1 segments agree; only sets with more empty ones than spare can agree on empty ones alone
-        keys.append(of if count - filled.sum() > spare else of[filled])
-    return np.concatenate(keys)
+        empty = cuts[1:] == cuts[:-1]
+        if empty.sum() > spare:  # the set may agree with another on empty segments alone
+            keys.append(of)
+            codes.append(4 * spare + 2 * second + empty)
+        else:
+            keys.append(of[~empty])
+            codes.append(np.full(len(keys[-1]), 4 * (spare - empty.sum()) + 2 * second))
+    return np.concatenate(keys), np.concatenate(codes)
 
 
-def _candidates(n: int, percent: int):
-    """Rows (meet, a, b): entry a holds segment meet; or, with b, both hold a segment."""
+def _segments(n: int, percent: int):
+    """Rows (meet, entry, code): the segments of each set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,38 +122,67 @@ def _candidates(n: int, percent: int):
                 sets = {set_id(s): s for s in shingle_sets(part, n) if len(s)}
                 if not sets:
                     continue
-                keys = [segment_keys(s, percent) for s in sets.values()]
+                keys, codes = zip(*(segment_keys(s, percent) for s in sets.values()), strict=True)
                 entry = np.repeat(np.array(list(sets), np.int64), [len(k) for k in keys])
-                keys = np.concatenate(keys)
-                _, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-                hub = entry[first][inverse]
-                sent = np.zeros(len(keys), bool)
-                sent[first] = True
-                linked = ~sent & (hub != entry)
-                yield pa.RecordBatch.from_arrays([pa.array(np.r_[keys[sent].view(np.int64), entry[linked]]), pa.array(np.r_[entry[sent], entry[linked]]),
-                                                  pa.array(np.r_[np.zeros(sent.sum(), np.int64), hub[linked]], mask=np.r_[np.ones(sent.sum(), bool), np.zeros(linked.sum(), bool)])],
-                                                 ["meet", "a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(entry),
+                                                  pa.array(np.concatenate(codes).astype(np.int32))], ["meet", "entry", "code"])
 
     return run
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by segment: each entry with the entry before it that holds the same segment."""
-    key, held = None, None
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows in order of segment and entry: those of segments that several entries hold, with their number.
+
+    Numbers end at ``COMMON``, so that no more rows of one segment are held at once.
+    """
+    held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)]
+    last, common = None, None  # the last row passed on, and its segment if it is common
+
+    def passed(rows: list[np.ndarray], ends: np.ndarray) -> pa.RecordBatch:
+        times = np.minimum(np.diff(ends), COMMON)
+        if len(times) and rows[0][0] == common:
+            times[0] = COMMON
+        times = np.repeat(times, np.diff(ends))
+        meet, entry, code = (r[: len(times)][times > 1] for r in rows)
+        n = np.where(code & 1, COMMON + 1, times[times > 1])  # empty segments count as the commonest
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (meet, entry, code >> 1 & 1, code >> 2, n)], ["meet", "entry", "side", "spare", "n"])
+
     for batch in batches:
-        meet, a, b = batch.columns
-        direct = batch.filter(b.is_valid()).select([1, 2])
-        if direct.num_rows:
-            yield pa.RecordBatch.from_arrays(direct.columns, ["a", "b"])
-        alone = b.is_null()
-        meet, a = meet.filter(alone).to_numpy(), a.filter(alone).to_numpy()
-        if not len(meet):
+        rows = [np.r_[h, c.to_numpy()] for h, c in zip(held, batch.columns, strict=True)]
+        new = np.ones(len(rows[0]), bool)
+        new[1:] = (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1])
+        if len(new) and last == (rows[0][0], rows[1][0]):
+            new[0] = False
+        rows = [r[new] for r in rows]
+        if not len(rows[0]):
             continue
-        if key is not None:
-            meet, a = np.r_[key, meet], np.r_[held, a]
-        same = (meet[1:] == meet[:-1]) & (a[1:] != a[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(a[1:][same]), pa.array(a[:-1][same])], ["a", "b"])
-        key, held = meet[-1], a[-1]
+        starts = np.flatnonzero(np.r_[True, rows[0][1:] != rows[0][:-1]])
+        if len(rows[0]) - starts[-1] >= COMMON or rows[0][-1] == common:  # its other rows needn't be awaited
+            starts = np.r_[starts, len(rows[0])]
+        yield passed(rows, starts)
+        if starts[-1]:
+            last = rows[0][starts[-1] - 1], rows[1][starts[-1] - 1]
+            common = last[0] if starts[-1] == len(rows[0]) else None
+        held = [r[starts[-1] :] for r in rows]
+    yield passed(held, np.array([0, len(held[0])] if len(held[0]) else [0]))
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows (meet, entry) in order of segment: each entry with the one before it that holds the same segment."""
+    meet, entry = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        meet, entry = (np.r_[held[-1:], c.to_numpy()] for held, c in zip((meet, entry), batch.columns, strict=True))
+        same = meet[1:] == meet[:-1]
+        yield pa.RecordBatch.from_arrays([pa.array(entry[1:][same]), pa.array(entry[:-1][same])], ["a", "b"])
+
+
+def candidates(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Edges (a, b) that connect all entries that may link."""
+    held = texts.select("text").mapInArrow(_segments(n, percent), "meet long, entry long, code int").repartition("meet").sortWithinPartitions("meet", "entry")
+    shared = held.mapInArrow(_shared, "meet long, entry long, side int, spare int, n long")
+    commonest = Window.partitionBy("entry", "side").orderBy(F.desc("n"), "meet")
+    rare = shared.withColumn("place", F.row_number().over(commonest)).filter("place > spare").select("meet", "entry")
+    return rare.repartition("meet").sortWithinPartitions("meet").mapInArrow(lambda batches: shortened(_meet(batches)), "a long, b long")
 
 
 class SignatureTree:
@@ -319,10 +364,8 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
                                                  ["doc_id", "n_shingles", "entry", "sketch"])
 
     entries = written(texts.mapInArrow(describe, "doc_id long, n_shingles long, entry long, sketch binary"))
-    met = texts.select("text").mapInArrow(_candidates(n, percent), "meet long, a long, b long").repartition("meet").sortWithinPartitions("meet", "a")
-    candidates = met.mapInArrow(lambda batches: shortened(_meet(batches)), "a long, b long")
     described = entries.filter("entry is not null").groupBy("entry").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
-    close = meetings(in_blocks(components(candidates), SKETCH_BLOCK).join(described, "entry"), "size", "sketch").mapInArrow(
+    close = meetings(in_blocks(components(candidates(texts, n, percent)), SKETCH_BLOCK).join(described, "entry"), "size", "sketch").mapInArrow(
         _by_sketch(percent), "a long, b long")
     groups = components(close)
 
@@ -333,8 +376,8 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
                 yield pa.RecordBatch.from_arrays([*(c.slice(at, len(part)) for c in batch.columns[1:]), grams], ["entry", "component", "blocks", "block", "grams"])
 
     first = entries.filter("entry is not null").groupBy("entry").agg(F.min("doc_id").alias("doc_id"))
-    chosen = in_blocks(groups, BLOCK).join(first, "entry")
-    sets = texts.join(chosen.hint("shuffle_hash"), "doc_id").select("text", "entry", "component", "blocks", "block").mapInArrow(
+    chosen = broadcast_if_small(written(in_blocks(groups, BLOCK).join(first, "entry")), BROADCAST_ROWS)
+    sets = texts.join(chosen, "doc_id").select("text", "entry", "component", "blocks", "block").mapInArrow(
         whole_sets, "entry long, component long, blocks int, block int, grams binary")
     parts = components(meetings(sets, "grams").mapInArrow(_joined(percent), "a long, b long"))
     labelled = entries.join(parts, entries["entry"] == parts["node"], "left").select(
@@ -345,5 +388,7 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
 
 def one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each group of near copies, that of the smallest id; rows without id stay."""
-    gone = near_copies(documents, n, percent).filter("doc_id != component_id").select("doc_id").distinct()
+    folder = new_run_folder(documents.sparkSession, "near-copies")
+    near_copies(documents, n, percent).filter("doc_id != component_id").select("doc_id").distinct().write.parquet(folder)
+    gone = broadcast_if_small(documents.sparkSession.read.parquet(folder), BROADCAST_ROWS)
     return documents.join(gone, "doc_id", "left_anti").select(documents.columns)
