@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 
+import pytest
+
+from tillstar.llm import quality
 from tillstar.llm.quality import judge_quality
 
 SCHEMA = "doc_id long, text string, kept string"
@@ -23,27 +27,52 @@ def plain(text):
     return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(covered), failed
 
 
+def plain_scores(texts, trusted, buckets):
+    """Mean log ratios by their definition, from each document's buckets."""
+    good, every = Counter(), Counter(range(quality.BUCKETS))
+    for i, found in buckets.items():
+        every.update(found)
+        good.update(found if i in trusted else [])
+    n, total = sum(good.values()), sum(every.values())
+    ratio = lambda b: math.log((good[b] + quality.PRIOR * every[b] / total) / (n + quality.PRIOR) * total / every[b])
+    return {i: sum(map(ratio, found)) / (2 * len((texts[i] or "").split())) for i, found in buckets.items() if found}
+
+
 def test_measures_and_verdict(spark):
     rng = random.Random(1)
-    vocabulary = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randrange(2, 8))) for _ in range(40)]  # few, so that trusted documents cover most pairs
+    vocabulary = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randrange(2, 8))) for _ in range(40)]
     prose = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
-    rows = [(i, prose(rng.randrange(30, 300)), "x") for i in range(80)]
-    junk = [(100 + i, " ".join(w.upper() + "$$$" for w in prose(100).split()), "x") for i in range(10)]
+    rows = [(i, prose(rng.randrange(30, 300)), "x") for i in range(400)]
+    junk = [(1000 + i, " ".join(w.upper() + "$$$" for w in prose(100).split()), "x") for i in range(10)]  # made-up shouting
     line = prose(12)
-    odd = [(200, None, None), (201, "", None), (202, " \n\t ", None), (203, "é 🎉\x0b" * 30, "x"), (204, prose(40) + "\n" + "\n".join([line] * 3) + "\n " + prose(90), "x"),
-           (205, line + " " + prose(70) + " " + line, "x"), (None, prose(50), "x"), (206, "\n".join([line, "", "", line + " "]), "x"), (207, "a\u00a0b " * 25, "x")]
+    odd = [(2000, None, None), (2001, "", None), (2002, " \n\t ", None), (2003, "é 🎉\x0b" * 30, "x"), (2004, prose(40) + "\n" + "\n".join([line] * 3) + "\n " + prose(90), "x"),
+           (2005, line + " " + prose(70) + " " + line, "x"), (None, prose(50), "x"), (2006, "\n".join([line, "", "", line + " "]), "x"), (2007, "a\u00a0b " * 25, "x")]
     df = spark.createDataFrame(rows + junk + odd, SCHEMA)
-    # 40 trusted texts are too few for the default bar: other prose scores about -0.2 here, junk -1.4.
-    judged = judge_quality(df, df.filter("doc_id < 40").select("doc_id"), threshold=-0.5)
-    got = judged.collect()
+    trusted = set(range(200))
+    judged = judge_quality(df, df.filter("doc_id < 200").select("doc_id"))
+    assert {r.kept for r in judged.collect()} == {"x", None}  # the documents' own column
+    got = judged.select("doc_id", "verdict.*").collect()
     texts = {i: t for i, t, _ in rows + junk + odd}
+    buckets = {r.doc_id: r.b for r in df.select("doc_id", quality.ngrams(quality.words_of(df["text"])).alias("b")).collect()}
+    scores = plain_scores(texts, trusted, buckets)
     assert len(got) == len(texts)
     for r in got:
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) == plain(texts[r.doc_id]), r.doc_id
-        assert not (r.base_failed and r.kept)
+        if r.n_words and r.doc_id != 2007:  # str.split also splits at its no-break space
+            assert math.isclose(r.score, scores[r.doc_id], abs_tol=1e-9)
+        assert r.kept == (not r.base_failed and r.score >= quality.THRESHOLD)
     kept = {r.doc_id for r in got if r.kept}
-    assert {i for i, _, _ in rows} <= kept and not {i for i, _, _ in junk} & kept
-    assert {r.doc_id for r in judged.filter("kept").select("doc_id").collect()} == kept
+    assert {i for i, _, _ in rows} <= kept and not {i for i, _, _ in junk} & kept  # half of the clean ones aren't trusted
+    assert {r.doc_id for r in judged.filter("verdict.kept").select("doc_id").collect()} == kept
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_clean_documents_outside_the_trusted_set_are_kept(spark, data_dir, size):
+    documents, labels = (spark.read.parquet(f"{data_dir}/{size}/{t}.parquet") for t in ("documents", "labels"))
+    clean = labels.filter("quality = 1 and toxic = 0").select("doc_id")
+    held_out = clean.filter("doc_id % 5 = 0")
+    judged = judge_quality(documents, clean.join(held_out, "doc_id", "left_anti")).join(held_out, "doc_id").filter("not verdict.base_failed")
+    assert judged.filter("verdict.kept").count() >= 0.95 * judged.count() > 0
 
 
 def test_empty(spark):

@@ -13,7 +13,9 @@ one number a token of sequence length, whatever the size of the corpus:
 
 The plan is a short table of runs (so many pieces of one length go to consecutive sequences);
 it is broadcast, and each piece finds its place by its number among the pieces of its length.
-Those numbers are counted in ``DEALS`` parts of each length, so no length is one task's work.
+A task numbers its own pieces as it writes them, and sums over the tasks say where its numbers
+begin, so the ids stay where they are. If the sums outgrow ``BROADCAST_COUNTS``, pieces are numbered
+by a shuffle instead, in ``DEALS`` parts of each length, so that no length is one task's work.
 
 Defined cases: NULL and empty texts are the end token alone; repeated rows are packed each.
 """
@@ -26,6 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +38,8 @@ from tillstar.session import new_run_folder
 
 DEALS = 64
 GROUPS = 384
+#: Most numbers (one for each task and token of sequence length) in a broadcast: 128 MB.
+BROADCAST_COUNTS = 1 << 24
 
 
 class Plan:
@@ -140,11 +145,15 @@ class Plan:
 
 
 def token_pieces(documents: DataFrame, tokenizer: bytes, size: int, end_id: int, with_ids: bool) -> DataFrame:
-    """Each document's ids with the end token, cut after every ``size`` ids."""
+    """Each document's ids with the end token, cut after every ``size`` ids.
+
+    ``deal`` is the task and ``number`` counts its pieces of one length, from 0.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(encoder(WordEncoder, tokenizer))
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "deal", "number"] + ["ids"] * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, given = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in batches:
             for at, part in slices(utf8(batch.column(1)), SLICE_BYTES):
                 ids, counts = shared.value.encode(part)
@@ -158,15 +167,19 @@ def token_pieces(documents: DataFrame, tokenizer: bytes, size: int, end_id: int,
                 ends = np.r_[0, np.cumsum(length)]
                 raw = memoryview(ids.tobytes())
                 sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+                order = np.argsort(length, kind="stable")  # numbers within each length
+                number = np.empty(len(length), np.int64)
+                number[order] = np.arange(len(length)) - np.searchsorted(length[order], length[order]) + given[length[order]]
+                given += np.bincount(length, minlength=size + 1)
                 columns = [batch.column(0).take(pa.array(row + at)), pa.array(piece.astype(np.int32)), pa.array(piece * size), pa.array(length),
-                           pa.array(sums, pa.int64())]
+                           pa.array(sums, pa.int64()), pa.array(np.full(len(row), task, np.int32)), pa.array(number)]
                 if with_ids:
                     columns.append(pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(ids.astype(np.int32))))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
+        run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, deal int, number long" + ", ids array<int>" * with_ids)
 
 
 def pack_documents(documents: DataFrame, tokenizer: bytes, size: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
@@ -178,9 +191,15 @@ def pack_documents(documents: DataFrame, tokenizer: bytes, size: int = 4096, end
     spark = documents.sparkSession
     folder = new_run_folder(spark, "packing")
     token_pieces(documents, tokenizer, size, end_id, with_ids).write.parquet(folder)
-    pieces = spark.read.parquet(folder).withColumn("deal", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(DEALS)).cast("int"))
-    counts = np.zeros((size + 1, DEALS), np.int64)
-    for r in pieces.groupBy("length", "deal").count().collect():  # at most size * DEALS rows
+    pieces = spark.read.parquet(folder)
+    deals = (pieces.agg(F.max("deal")).first()[0] or 0) + 1
+    if deals * (size + 1) > BROADCAST_COUNTS:
+        deals = DEALS
+        pieces = pieces.withColumn("deal", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(DEALS)).cast("int"))
+        order = Window.partitionBy("length", "deal").orderBy("doc_id", "piece", "ids_crc32")
+        pieces = pieces.withColumn("number", F.row_number().over(order).cast("long") - 1)
+    counts = np.zeros((size + 1, deals), np.int64)
+    for r in pieces.groupBy("length", "deal").count().toLocalIterator():  # at most BROADCAST_COUNTS rows
         counts[r["length"], r["deal"]] = r["count"]
     plan = Plan(counts.sum(axis=1), size)
     runs = np.array(sorted(plan.runs), np.int64).reshape(-1, 4)
@@ -189,11 +208,9 @@ def pack_documents(documents: DataFrame, tokenizer: bytes, size: int = 4096, end
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, deal: pd.Series, number: pd.Series) -> pd.DataFrame:
         before, keys, runs = shared.value
-        number = number.to_numpy() - 1 + before[length, deal]
+        number = number.to_numpy() + before[length, deal]
         run = runs[np.searchsorted(keys, length.to_numpy() << 44 | number, side="right") - 1] if len(number) else runs[:0]
         return pd.DataFrame({"sequence_id": run[:, 2] + number - run[:, 1], "offset": run[:, 3]})
 
-    order = Window.partitionBy("length", "deal").orderBy("doc_id", "piece", "ids_crc32")
-    numbered = pieces.withColumn("number", F.row_number().over(order).cast("long"))
-    placed = numbered.withColumn("place", place("length", "deal", "number"))  # the ids stay out of Python
-    return placed.select(*pieces.drop("deal").columns, "place.sequence_id", "place.offset")
+    placed = pieces.withColumn("place", place("length", "deal", "number"))  # the ids stay out of Python
+    return placed.select(*pieces.drop("deal", "number").columns, "place.sequence_id", "place.offset")

@@ -5,9 +5,12 @@ of eight words that it repeats. The others are judged by importance: how much li
 words and word pairs are among trusted documents than in the raw corpus.
 
 *Model.* Each document gives hashed counts of its words and of its pairs of neighbouring words
-over ``BUCKETS`` buckets. Two multinomials, of the trusted documents and of the whole corpus,
+over ``BUCKETS`` buckets. Two multinomials, of trusted documents and of the whole corpus,
 are summed per task before any shuffle, so the model is ``BUCKETS`` numbers at any corpus
-size. A document's score is the mean log ratio of the two over its n-grams; it is kept at
+size. The corpus counts cover every document; the trusted side is fitted on up to ``TRUSTED`` labelled
+documents, drawn by a hash of their id, whose ids are broadcast. It starts from the
+corpus distribution with the weight of ``PRIOR`` n-grams, so little evidence gives ratios near 0.
+A document's score is the mean log ratio of the two over its n-grams; it is kept at
 ``threshold`` or above, the same bar for every document.
 
 Case is kept, since shouting is a sign of junk. Defined cases: NULL text has no words and
@@ -25,8 +28,9 @@ BUCKETS = 8192
 WHITE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-#: Mean log ratio (natural) at which a document is kept. Prose like the trusted documents lies near 0
-#: once there are hundreds of these; with a few dozen, pairs they lack pull it down and the bar must be lower.
+TRUSTED = 50_000
+PRIOR = 80_000
+#: Mean log ratio (natural) at which a document is kept. Prose like the trusted documents lies near 0.
 THRESHOLD = -0.08
 
 
@@ -70,41 +74,41 @@ def ngrams(words: Column) -> Column:
 
 
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
-    """For each bucket log P(bucket | trusted) - log P(bucket | corpus), add-one smoothed.
+    """For each bucket log P(bucket | trusted) - log P(bucket | corpus).
 
     ``trusted`` lists doc_id. Only the ``BUCKETS`` sums reach the driver.
     """
-    marked = documents.join(trusted.select("doc_id").distinct().withColumn("_trusted", F.lit(1)), "doc_id", "left")
-    sums = (marked.select(F.coalesce("_trusted", F.lit(0)).alias("good"), F.explode(ngrams(words_of(F.col("text")))).alias("bucket"))
+    sample = trusted.select(F.col("doc_id").alias("_trusted")).distinct().orderBy(F.xxhash64("_trusted"), "_trusted").limit(TRUSTED)
+    marked = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_trusted"), "left")
+    sums = (marked.select(F.col("_trusted").isNotNull().cast("int").alias("good"), F.explode(ngrams(words_of(F.col("text")))).alias("bucket"))
             .groupBy("bucket").agg(F.sum("good").alias("good"), F.count("*").alias("all")).collect())
-    good, every = [1.0] * BUCKETS, [1.0] * BUCKETS
+    good, every = [0] * BUCKETS, [1] * BUCKETS
     for r in sums:
         good[r["bucket"]] += r["good"]
         every[r["bucket"]] += r["all"]
-    if sum(good) == BUCKETS:
-        return [0.0] * BUCKETS
-    shift = math.log(sum(every) / sum(good))
-    return [math.log(g / a) + shift for g, a in zip(good, every, strict=True)]
+    n, total = sum(good), sum(every)
+    return [math.log((g + PRIOR * a / total) / (n + PRIOR) / (a / total)) for g, a in zip(good, every, strict=True)]
 
 
-def judge_quality(documents: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``documents`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, score and kept."""
+def judge_quality(documents: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, into: str = "verdict") -> DataFrame:
+    """``documents`` with a struct ``into`` of n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, score and kept."""
+    if into.lower() in map(str.lower, documents.columns):
+        raise ValueError(f"the documents have a column {into!r} already")
     listed = ",".join(map(repr, log_ratios(documents, trusted)))
     ratios = F.split(F.lit(listed), ",").cast("array<double>")  # a constant: folded once
+    text = F.coalesce("text", F.lit(""))
 
     def verdict(words: Column) -> Column:
         total = with_value(ratios, lambda r: F.aggregate(ngrams(words), F.lit(0.0), lambda a, b: a + F.get(r, b)))
         parts = F.struct(F.size(words).cast("long").alias("n"), repeated_words(words).cast("long").alias("repeated"),
                          F.when(F.size(words) > 0, total / (2 * F.size(words))).alias("score"))
         return with_value(parts, lambda m: with_value((m["n"] < 20) | (100 * m["repeated"] > 30 * m["n"]), lambda failed: F.struct(
-            m["n"].alias("n_words"), m["repeated"].alias("n_repeat_words"), failed.alias("base_failed"), m["score"].alias("score"),
+            m["n"].alias("n_words"),
+            F.length(F.regexp_replace(text, WHITE, "")).cast("long").alias("word_chars"),
+            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"),
+            m["repeated"].alias("n_repeat_words"), failed.alias("base_failed"), m["score"].alias("score"),
             (~failed & F.coalesce(m["score"] >= threshold, F.lit(False))).alias("kept"))))
 
     # One expression for the whole verdict: a filter on it, moved down to the scan, repeats no work.
-    text = F.coalesce("text", F.lit(""))
-    return (documents.withColumn("_verdict", with_value(words_of(F.col("text")), verdict))
-            .withColumns({c: F.col("_verdict")[c] for c in ("n_words", "n_repeat_words", "base_failed", "score", "kept")})
-            .withColumn("word_chars", F.length(F.regexp_replace(text, WHITE, "")).cast("long"))
-            .withColumn("n_symbols", (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"))
-            .withColumn("n_dup_lines", repeated_lines(F.col("text")).cast("long"))
-            .drop("_verdict"))
+    return documents.withColumn(into, with_value(words_of(F.col("text")), verdict))

@@ -30,7 +30,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules; labelled good, non-toxic documents are the trusted ones."""
     trusted = table(spark, folder, "labels").filter("quality = 1 and toxic = 0")
     judged = quality.judge_quality(table(spark, folder, "documents"), trusted)
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+    return judged.select("doc_id", "verdict.*")
 
 
 USUAL_LIMITS = [2**k for k in range(9, 18)]

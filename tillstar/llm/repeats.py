@@ -119,17 +119,17 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield keep(held, np.array([met]))
 
 
-def _cut_phrases(length: int):
-    """The text of each listed phrase of each document."""
+def _cut_phrases(length: int, id_at: int, text_at: int):
+    """The text of each listed phrase of each document; the list is the last column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(2)
+            lists, ids = batch.column(batch.num_columns - 1), batch.column(id_at).cast(pa.int64())
             rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().fill_null(0).to_numpy().astype(np.int64))
             if not len(rows):
                 continue
             trigger, deal, start, n = lists.flatten().flatten()
-            data, offsets = byte_view(utf8(batch.column(1)))
+            data, offsets = byte_view(utf8(batch.column(text_at)))
             begin = offsets[rows] + start.to_numpy()
             size = n.to_numpy().astype(np.int64) + length - 1
             for k in range(0, len(rows), 20_000):
@@ -139,7 +139,7 @@ def _cut_phrases(length: int):
                 text = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32).tobytes()),
                                                                       pa.py_buffer(data[take].tobytes())])
                 yield _table("trigger deal doc_id start text", trigger[part], deal[part],
-                             batch.column(0).take(pa.array(rows[part])), start[part], text)
+                             ids.take(pa.array(rows[part])), start[part], text)
 
     return run
 
@@ -236,10 +236,28 @@ def _cut(text_at: int, length: int):
     return run
 
 
-def _windows(texts: DataFrame, length: int) -> DataFrame:
-    """For each id the windows whose triggers repeat (first = 0) and those that occur first (first = 1)."""
-    spark: SparkSession = texts.sparkSession
+def _beside(documents: DataFrame, lists: DataFrame, name: str) -> DataFrame:
+    """``documents`` with the list of each id in column ``name``, their last.
+
+    All columns come along each time, so that every such join reads one shuffle of the texts.
+    """
+    lists = lists.select(F.col("doc_id").alias(f"{name}_id"), F.col("list").alias(name))
+    return documents.join(lists.hint("shuffle_hash"), documents["doc_id"].cast("long") == lists[f"{name}_id"], "left").drop(f"{name}_id")
+
+
+def _free(documents: DataFrame, name: str) -> str:
+    """A column name that ``documents`` doesn't have."""
+    taken = {c.lower() for c in documents.columns}
+    while name in taken or f"{name}_id" in taken:
+        name = "_" + name
+    return name
+
+
+def _windows(documents: DataFrame, length: int) -> DataFrame:
+    """For each id the ``list`` of windows whose triggers repeat (first = 0) and of those that occur first (first = 1)."""
+    spark: SparkSession = documents.sparkSession
     folder = new_run_folder(spark, "repeats")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     met = (texts.mapInArrow(parse_phrases(length), "meet long, " + PHRASES)
            .repartition("meet").sortWithinPartitions("meet"))
     met.mapInArrow(_shared, "trigger long, phrase long, doc_id long, start int, n int").write.parquet(folder)
@@ -252,16 +270,16 @@ def _windows(texts: DataFrame, length: int) -> DataFrame:
     arrays = F.ceil(F.col("variants") / ARRAY_PHRASES)
     deal = F.when(arrays > 1, 1 + F.pmod(F.xxhash64("doc_id", "start"), arrays)).otherwise(0)
     varied = (entries.filter("variants > 1").withColumn("deal", deal.cast("int"))
-              .groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "deal", "start", "n")).alias("phrases")))
-    # A left join, as in the last step, so that both read one shuffle of the texts.
-    cut = (texts.join(varied.hint("shuffle_hash"), "doc_id", "left")
-           .mapInArrow(_cut_phrases(length), "trigger long, deal int, doc_id long, start int, text binary"))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "deal", "start", "n")).alias("list")))
+    at = [documents.columns.index(c) for c in ("doc_id", "text")]
+    cut = (_beside(documents, varied, _free(documents, "found"))
+           .mapInArrow(_cut_phrases(length, *at), "trigger long, deal int, doc_id long, start int, text binary"))
     firsts = (cut.repartition("trigger", "deal").sortWithinPartitions("trigger", "deal")
               .mapInArrow(_first_windows(length), "doc_id long, start int, n int, window binary")
               .groupBy("window").agg(F.min(F.struct("doc_id", "start", "n")).alias("at")).select("at.*"))
     return (shared.select("doc_id", F.lit(0).alias("first"), "start", "n")
             .unionByName(alone.unionByName(firsts).withColumn("first", F.lit(1)))
-            .groupBy("doc_id").agg(F.collect_list(F.struct("first", "start", "n")).alias("windows")))
+            .groupBy("doc_id").agg(F.collect_list(F.struct("first", "start", "n")).alias("list")))
 
 
 def find_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
@@ -284,7 +302,7 @@ def find_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
             yield _table("doc_id n_bytes n_removed n_spans kept_sha256 spans", batch.column(0),
                          *(pa.array(c, t) for c, t in zip(columns, types, strict=True)))
 
-    return (texts.join(_windows(texts, length).hint("shuffle_hash"), "doc_id", "left")
+    return (_beside(texts, _windows(texts, length), "found")
             .mapInArrow(report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<array<long>>"))
 
 
@@ -294,9 +312,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     A character cut in two goes whole. Documents of which a cut leaves only white space go;
     those that nothing is cut from stay as they are, blank ones too.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    windows = _windows(texts, length).select(F.col("doc_id").alias("_window_doc"), F.col("windows").alias("_windows"))
-    rows = documents.join(windows.hint("shuffle_hash"), documents["doc_id"] == F.col("_window_doc"), "left").drop("_window_doc")
+    rows = _beside(documents, _windows(documents, length), _free(documents, "found"))
     at = documents.columns.index("text")
     names, cut = documents.columns, _cut(at, length)
 
