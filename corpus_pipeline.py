@@ -16,7 +16,10 @@ from tillstar.session import new_run_folder
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     trusted = spark.read.parquet(f"{sf_dir}/labels.parquet").filter("quality = 1 and toxic = 0")
-    return quality.judge_quality(docs, trusted).filter("kept").select(docs.columns)
+    verdict = "verdict"
+    while verdict in docs.columns:
+        verdict = "_" + verdict
+    return quality.judge_quality(docs, trusted, into=verdict).filter(f"{verdict}.kept").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
