@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tillstar.llm import neighbours
@@ -37,6 +38,18 @@ def test_nearest_recall_and_exact_scores(spark, monkeypatch):
         assert {r.query_id for r in got} == set(range(0, 900, 20))
 
 
+@pytest.mark.parametrize("size", [500, 2000])
+def test_recall_on_vectors_without_structure(spark, size):
+    data = np.random.default_rng(size).standard_normal((size, 64)).astype(np.float32)
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(data)], SCHEMA)
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(df, lambda i: i % 20 == 0, k=20).collect()}
+    score = data.astype(float) @ data.astype(float).T
+    np.fill_diagonal(score, -np.inf)
+    best = {(q, i) for q in range(0, size, 20) for i in np.argsort(-score[q])[:20].tolist()}
+    assert len(found) == size and len(found & best) >= 0.95 * size
+
+
 def test_few_and_no_rows(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0], 1), (1, [0.5, 1.0], 1)], SCHEMA)
     assert [(r.query_id, r.rank, r.vec_id) for r in neighbours.nearest(df, lambda i: i == 0).collect()] == [(0, 1, 1)]

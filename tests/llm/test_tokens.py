@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 import zlib
 
 import numpy as np
@@ -100,3 +101,12 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert packing.pack_documents(empty, bpe.read_vocabulary("word_bpe_49k.json")).count() == 0
     assert token_counts.context_limits(token_counts.token_lengths(empty, library()[0])).count() == 0
+
+
+def test_very_long_words(spark):
+    rng = random.Random(9)
+    text = "".join(rng.choice("abcdefghijklmnop") for _ in range(1_000_000))
+    began = time.monotonic()
+    got = bpe.round_trips(spark.createDataFrame([(1, text, 0)], SCHEMA), bpe.read_vocabulary("byte_bpe_50k.tiktoken")).first()
+    assert got.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+    assert time.monotonic() - began < 60

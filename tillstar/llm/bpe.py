@@ -22,6 +22,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -107,6 +108,12 @@ class Vocabulary:
         found = self.pairs.find(self._pair(left, right))
         return np.where(found >= 0, self.rank[found] << 32 | found, NONE << 32)
 
+    @cached_property
+    def merge_of(self) -> dict[int, int]:
+        """What :meth:`_merge` gives for every pair that merges, for single look-ups."""
+        found = self.pairs.at[self.pairs.at >= 0]
+        return dict(zip(self.pairs.keys[self.pairs.at >= 0].tolist(), (self.rank[found] << 32 | found).tolist(), strict=True))
+
     def encode(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of non-empty pre-tokens that lie end to end in ``data``, and how many each has."""
         starts = np.r_[0, ends[:-1]]
@@ -163,7 +170,7 @@ class Vocabulary:
             best[p[inner] - 1] = self._merge(own[p[inner] - 1], own[p[inner]])
 
     def _by_heap(self, own: list[int]) -> list[int]:
-        n = len(own)
+        n, merge_of, merged = len(own), self.merge_of, self.merged
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         best = self._merge(np.array(own[:-1]), np.array(own[1:])).tolist()
         heap = [(b, i, own[i], own[i + 1]) for i, b in enumerate(best) if b < NONE << 32]
@@ -173,12 +180,12 @@ class Vocabulary:
             j = after[i]
             if own[i] != left or j >= n or own[j] != right:
                 continue
-            own[i], own[j], after[i] = int(self.merged[b & 0xFFFFFFFF]), -1, after[j]
+            own[i], own[j], after[i] = int(merged[b & 0xFFFFFFFF]), -1, after[j]
             if after[j] < n:
                 before[after[j]] = i
             for x in (before[i], i):
                 y = after[x] if x >= 0 else n
-                if y < n and (b := int(self._merge(np.array([own[x]]), np.array([own[y]]))[0])) < NONE << 32:
+                if y < n and (b := merge_of.get(own[x] << 32 | own[y])) is not None:
                     heapq.heappush(heap, (b, x, own[x], own[y]))
         return [x for x in own if x >= 0]
 

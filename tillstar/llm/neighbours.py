@@ -29,7 +29,7 @@ BLOCK = 16_384
 TREES = 48
 BITS = 32
 #: Share of a block's vectors that a query looks at before it stops ascending.
-SHARE = 0.4
+SHARE = 0.6
 
 
 class Forest:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.bpe import SLICE_BYTES, ByteEncoder, encoder
 from tillstar.llm.text import slices, utf8
+from tillstar.session import new_run_folder
 
 BLOCK = 1024
 
@@ -42,7 +43,10 @@ def context_limits(lengths: DataFrame, limits: Iterable[int] = ()) -> DataFrame:
     limit) and lost_tokens.
     """
     asked = lengths.sparkSession.createDataFrame([(x, 0) for x in limits], "length long, n long")
-    histogram = lengths.select("length", F.lit(1).cast("long").alias("n")).union(asked).groupBy("length").agg(F.sum("n").alias("n")).withColumn("block", F.floor(F.col("length") / BLOCK))
+    folder = new_run_folder(lengths.sparkSession, "token-counts")  # stored, as it is read twice
+    counted = lengths.select("length", F.lit(1).cast("long").alias("n")).union(asked).groupBy("length").agg(F.sum("n").alias("n"))
+    counted.write.parquet(folder)
+    histogram = lengths.sparkSession.read.parquet(folder).withColumn("block", F.floor(F.col("length") / BLOCK))
     tokens = F.col("length") * F.col("n")
     blocks = histogram.groupBy("block").agg(F.sum("n").alias("n"), F.sum(tokens).alias("tokens"))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)  # one row for 1,024 lengths
