@@ -64,7 +64,9 @@ def components(edges: DataFrame) -> DataFrame:
         df.write.parquet(folder)
         return spark.read.parquet(folder)
 
-    state = written(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    # The tasks that made the edges may each have led a node elsewhere; here its edges meet before any join.
+    state = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    state = written(state.repartition("a").mapInArrow(shortened, "a long, b long"))
     while True:
         labels = state.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
             state.select(F.col("b").alias("node"), F.col("b").alias("label")))
