@@ -50,7 +50,7 @@ def sample_rows():
 def test_matches_plain_counting(spark, monkeypatch):
     rows = sample_rows()
     df = spark.createDataFrame([(1, t, lang, 5, "mine") for t, lang in rows], SCHEMA).repartition(3)
-    for top, size in ((2000, 12 << 20), (7, 3000)):  # one slice, and many small ones
+    for top, size in ((2000, 5 << 20), (7, 3000)):  # one slice, and many small ones
         monkeypatch.setattr(collocations, "SLICE_BYTES", size)
         got = [tuple(r) for r in collocations.collocations(df, top=top).collect()]
         assert sorted(got) == sorted(plain(rows, top, 10))

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.text import MIX, RollingHash, byte_view, mixed, slices, utf8
 from tillstar.session import new_run_folder
 
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 5 << 20
 DEALS = 16
 FILTER_BITS = 1 << 30
 LINE, BLANK, NOTHING = (pa.scalar(x, pa.large_string()) for x in ("\n", " ", ""))
@@ -101,8 +101,8 @@ def read_slices(documents: DataFrame, use, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = pc.fill_null(batch.column(0).cast(pa.large_string()), "und")
-            for at, part in slices(pc.ascii_lower(utf8(batch.column(1))), SLICE_BYTES):
-                for key, times in use(Slice(part, langs.slice(at, len(part)))):
+            for at, part in slices(utf8(batch.column(1)), SLICE_BYTES):
+                for key, times in use(Slice(pc.ascii_lower(part), langs.slice(at, len(part)))):
                     for k in range(0, len(key), 100_000):
                         yield pa.RecordBatch.from_arrays([key.slice(k, 100_000), pa.array(times[k : k + 100_000])], ["key", "n"])
 
