@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstar import jobs, sql_statements
-from tillstar.operators import customers_over_time, recommendations, reports, resends
+from tillstar.operators import customers_over_time, forecast, recommendations, reports, resends
 
 T = _dt.datetime
 
@@ -86,3 +86,18 @@ def test_unusual_days_and_filters_of_small_marts(spark):
     assert [d for d, r in sorted(got.items()) if r.verdict is None] == [day(n) for n in range(28)]
     mart = spark.createDataFrame([], "sales_channel string, country string, total_revenue decimal(18,2), total_orders long, total_units_sold long")
     assert [tuple(r) for r in reports.filter_kpis(mart).collect()] == [("All", "All", 0, 0, 0, 0)]
+
+
+def test_forecast_beats_the_last_four_weeks_and_ignores_later_rows(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = jobs.product_demand_forecast(spark, folder).collect()
+    missed = lambda c: sum(abs(r[c] - r.actual_units) for r in rows)
+    assert missed("forecast_units") <= 0.9 * missed("recent_units")
+    assert min(r.forecast_units for r in rows) >= 0 and len({r.product_id for r in rows}) == len(rows)
+    start = jobs.DEFAULT_FORECAST_START
+    fact = jobs.fact_sales(spark, folder)
+    later = fact.where(F.col("order_date") >= F.lit(start))
+    alone = forecast.product_demand_forecast(fact.where("false"), later, start)
+    assert alone.count() == 0
+    assert {r.product_id: r.forecast_units for r in forecast.product_demand_forecast(fact, later, start).collect()} == {
+        r.product_id: r.forecast_units for r in forecast.product_demand_forecast(fact.where(F.col("order_date") < F.lit(start)), later.where("false"), start).collect()}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators import (
-    catalog, cleansing, customers_over_time, history, marts, profiling, quality, recommendations, reconcile, reports, resends, segments,
+    catalog, cleansing, customers_over_time, forecast, history, marts, profiling, quality, recommendations, reconcile, reports, resends, segments,
 )
 from tillstar.plans import dashboard, exports, incremental, warehouse
 from tillstar.session import new_run_folder
@@ -29,6 +29,9 @@ AsOf = _dt.datetime | None
 # land in the last month of the year are treated as late.
 DEFAULT_RESTATEMENT_CUTOFF = _dt.datetime(2025, 12, 1, 0, 0, 0)
 
+# First day of the demand forecast when none is given: four whole weeks before the year ends.
+DEFAULT_FORECAST_START = _dt.date(2025, 12, 4)
+
 
 def _store(spark: SparkSession, store_root: str | None) -> TableStore:
     return TableStore(spark, store_root or new_run_folder(spark, "warehouse"))
@@ -266,6 +269,13 @@ def resent_orders(spark: SparkSession, folder: str, gap: _dt.timedelta = _dt.tim
     return resends.resent_orders(cleansing.silver_web(web, as_of), cleansing.silver_pos(pos, as_of), gap)
 
 
+def product_demand_forecast(spark: SparkSession, folder: str, start: _dt.date = DEFAULT_FORECAST_START, as_of: AsOf = None) -> DataFrame:
+    """Units of each product expected in the four weeks from ``start``, from rows landed before it."""
+    landed = [feed.where(F.col("landed_at") < F.lit(start).cast("timestamp_ntz")) for feed in feeds.read_feeds(spark, folder)]
+    known = marts.fact_sales(cleansing.conformed_from_raw(*landed, as_of))
+    return forecast.product_demand_forecast(known, _fact(spark, folder, as_of), start)
+
+
 def conformed_sales_history(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
     """What conformed sales held at any past moment, written to table ``conformed_sales_history``."""
     web, pos = feeds.read_feeds(spark, folder)
