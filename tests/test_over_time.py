@@ -101,3 +101,16 @@ def test_forecast_beats_the_last_four_weeks_and_ignores_later_rows(spark, data_d
     assert alone.count() == 0
     assert {r.product_id: r.forecast_units for r in forecast.product_demand_forecast(fact, later, start).collect()} == {
         r.product_id: r.forecast_units for r in forecast.product_demand_forecast(fact.where(F.col("order_date") < F.lit(start)), later.where("false"), start).collect()}
+
+
+def test_check_history_equals_the_report_of_each_month(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    got = [tuple(r) for r in jobs.quality_check_history(spark, folder, store_root=scratch).collect()]
+    months = sorted({r[0] for r in got})
+    con = duckdb.connect()
+    for month in (months[2], months[-1]):
+        for table in ("web_order_feed", "pos_receipt_feed"):
+            con.execute(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet' WHERE landed_at < DATE '{month}' + INTERVAL 1 MONTH")
+        assert Counter(r[1:] for r in got if r[0] == month) == Counter(con.execute(sql_statements.statement("quality_report")).fetchall())
+    assert len(got) == 39 * len(months)
+    assert sorted(tuple(r) for r in jobs.quality_check_history(spark, folder, store_root=scratch).collect()) == sorted(got)  # nothing new

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillstar.operators import (
     catalog, cleansing, customers_over_time, forecast, history, marts, profiling, quality, recommendations, reconcile, reports, resends, segments,
 )
-from tillstar.plans import dashboard, exports, incremental, warehouse
+from tillstar.plans import check_history, dashboard, exports, incremental, warehouse
 from tillstar.session import new_run_folder
 from tillstar.sources import feeds
 from tillstar.sources.tables import TableStore, publish_view, scan_table
@@ -282,6 +282,13 @@ def conformed_sales_history(spark: SparkSession, folder: str, as_of: AsOf = None
     return _store(spark, store_root).publish_table(history.conformed_sales_history(web, pos, as_of), "conformed_sales_history")
 
 
+def quality_check_history(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
+    """The 39 checks as they stood at the end of each month of landing, written to table ``quality_check_history``."""
+    store = _store(spark, store_root)
+    spans = conformed_sales_history(spark, folder, as_of, store.root)
+    return check_history.quality_check_history(store, *feeds.read_feeds(spark, folder), spans)
+
+
 # -- dashboard and static report ---------------------------------------------
 # With ``store_root`` these read the tables of a built warehouse there and leave the raw feeds alone.
 def daily_mart_sorted(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
