@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests import golden
-from tillstar import jobs
+from tillstar import jobs, schemas
 from tillstar.operators import cleansing
 from tillstar.plans import incremental
 
@@ -34,7 +34,7 @@ def test_batches_equal_full_rebuild(spark, scratch):
     web_rows += _landed([newer, older, invalid], d3)
     pos_rows = _landed(golden.POS_ROWS, d2)
     web, pos = golden.web_feed(spark, web_rows), golden.pos_feed(spark, pos_rows)
-    store = incremental.SalesMergeStore(spark, scratch, buckets=4, as_of=golden.AS_OF)
+    store = incremental.SalesMergeStore(spark, scratch, as_of=golden.AS_OF)
 
     after_two = incremental.incremental_sales_upsert(store, web, pos, [d1, d2])
     limit = F.lit("2024-07-02 00:00:00").cast("timestamp_ntz")
@@ -57,7 +57,7 @@ def test_batches_equal_full_rebuild(spark, scratch):
 def test_stop_before_commit_then_resume(spark, scratch):
     web, pos = golden.web_feed(spark), golden.pos_feed(spark)
     when = golden.LANDED
-    store = incremental.SalesMergeStore(spark, scratch, buckets=4, as_of=golden.AS_OF)
+    store = incremental.SalesMergeStore(spark, scratch, as_of=golden.AS_OF)
     # Simulate a stop after the data folders are written but before the commit.
     original = store.tables.commit
     store.tables.commit = lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped"))
@@ -74,7 +74,7 @@ def test_stop_before_commit_then_resume(spark, scratch):
 def test_commit_log_snapshots_keep_state(spark, scratch):
     # Snapshot after every second commit, so reads go through snapshots.
     web, pos = golden.web_feed(spark), golden.pos_feed(spark)
-    store = incremental.SalesMergeStore(spark, scratch, buckets=3, as_of=golden.AS_OF, snapshot_every=2)
+    store = incremental.SalesMergeStore(spark, scratch, as_of=golden.AS_OF, snapshot_every=2)
     bounds = [_dt.datetime(2024, 7, 1), _dt.datetime(2024, 7, 2), _dt.datetime(2024, 7, 3), _dt.datetime(2024, 7, 4)]
     rows = [r[:-1] + (bounds[i % 4] - _dt.timedelta(hours=1),) for i, r in enumerate(golden.WEB_ROWS)]
     web = golden.web_feed(spark, rows)
@@ -89,7 +89,7 @@ def test_later_runs_resume_at_the_stored_boundary(spark, scratch):
     days = [_dt.datetime(2024, 7, d) for d in (1, 2, 3, 4)]
     rows = [r[:-1] + (days[i % 4],) for i, r in enumerate(golden.WEB_ROWS)]
     web, pos = golden.web_feed(spark, rows), golden.pos_feed(spark, _landed(golden.POS_ROWS, days[2]))
-    store = incremental.SalesMergeStore(spark, scratch, buckets=3, as_of=golden.AS_OF)
+    store = incremental.SalesMergeStore(spark, scratch, as_of=golden.AS_OF)
     for bounds in ([days[0]], [days[1]], [days[0], days[1], days[3]]):  # each run names boundaries of its own
         got = incremental.incremental_sales_upsert(store, web, pos, bounds)
         limit = F.lit(str(bounds[-1])).cast("timestamp_ntz")
@@ -101,3 +101,36 @@ def test_default_boundaries_end_at_the_latest_landing(spark):
     rows = [r[:-1] + (_dt.datetime(2024, 1 + i % 5, 17),) for i, r in enumerate(golden.WEB_ROWS)]
     cuts = jobs.landing_boundaries(golden.web_feed(spark, rows), golden.pos_feed(spark, []), 2)
     assert cuts == [_dt.datetime(2024, 3, 1), _dt.datetime(2024, 5, 1), _dt.datetime(2024, 5, 17)]
+
+
+def test_runs_hold_every_batch_once():
+    for width in (2, 3, 8):
+        held, done = {}, 0
+        for now in [*range(1, 40), 45, 46, 81, 200]:  # batch numbers may skip
+            slot, merged = incremental.run_slot(done, now, width)
+            assert slot not in held
+            held[slot] = [now] + [b for s in merged for b in held.pop(s, [])]
+            done = now
+        assert sorted(b for run in held.values() for b in run) == [*range(1, 40), 45, 46, 81, 200]
+        assert len(held) <= 8 * width
+
+
+def test_small_batch_writes_only_its_own_orders(spark, scratch):
+    days = [_dt.datetime(2024, 7, d) for d in range(1, 6)]
+    many = [("WEB-%05d" % i, *golden.WEB_ROWS[0][1:-1], days[0]) for i in range(3000)]
+    few = [("WEB-%05d" % (7 * d.day), *golden.WEB_ROWS[1][1:-1], d) for d in days[1:]]
+    web, pos = golden.web_feed(spark, many + few), golden.pos_feed(spark, [])
+    store = incremental.SalesMergeStore(spark, scratch, as_of=golden.AS_OF)
+    final = incremental.incremental_sales_upsert(store, web, pos, days)
+    assert _rows(final) == _rows(cleansing.conformed_from_raw(web, pos, golden.AS_OF))
+    runs = store.tables.read(incremental.WEB_WINNERS, schemas.WEB_FEED).groupBy("part").count().collect()
+    assert sorted(r["count"] for r in runs) == [1, 1, 1, 1, 3000]
+
+
+def test_merged_runs_keep_the_newest_row(spark, scratch):
+    days = [_dt.datetime(2024, 7, d) for d in range(1, 6)]
+    rows = [(*golden.WEB_ROWS[i % 8][:-1], days[i % 5]) for i in range(24)]
+    web, pos = golden.web_feed(spark, rows), golden.pos_feed(spark, _landed(golden.POS_ROWS, days[2]))
+    store = incremental.SalesMergeStore(spark, scratch, as_of=golden.AS_OF, width=2)
+    final = incremental.incremental_sales_upsert(store, web, pos, days)
+    assert _rows(final) == _rows(cleansing.conformed_from_raw(web, pos, golden.AS_OF))

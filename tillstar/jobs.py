@@ -405,20 +405,17 @@ def incremental_sales_upsert(
     boundaries: list[_dt.datetime] | None = None,
     as_of: AsOf = None,
     store_root: str | None = None,
-    buckets: int = 16,
     months_per_batch: int = 3,
 ) -> DataFrame:
     """Merge the feeds into stored clean sales batch by batch (quarterly by default).
 
     Batches already committed in the store are skipped, so rerunning after a
-    stop resumes where the last committed batch ended. ``buckets`` should be
-    sized so that one bucket of order state is a comfortable task (for
-    example state size / 512 MB).
+    stop resumes where the last committed batch ended.
     """
     web, pos = feeds.read_feeds(spark, folder)
     if boundaries is None:
         boundaries = landing_boundaries(web, pos, months_per_batch)
-    store = incremental.SalesMergeStore(spark, store_root or new_run_folder(spark, "upsert"), buckets, as_of)
+    store = incremental.SalesMergeStore(spark, store_root or new_run_folder(spark, "upsert"), as_of)
     return incremental.incremental_sales_upsert(store, web, pos, boundaries)
 
 
