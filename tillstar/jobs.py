@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillstar.operators import (
     catalog, cleansing, customers_over_time, forecast, history, marts, profiling, quality, recommendations, reconcile, reports, resends, segments,
 )
-from tillstar.plans import check_history, dashboard, exports, incremental, warehouse
+from tillstar.plans import check_history, dashboard, erasure, exports, incremental, warehouse
 from tillstar.session import new_run_folder
 from tillstar.sources import feeds
 from tillstar.sources.tables import TableStore, publish_view, scan_table
@@ -139,6 +139,25 @@ def build_warehouse(spark: SparkSession, folder: str, as_of: AsOf = None, store_
     return warehouse.build_warehouse(spark, web, pos, _store(spark, store_root), as_of)
 
 
+def customer_data_erasure(
+    spark: SparkSession, folder: str, as_of: AsOf = None, keep_days: int = 180, store_root: str | None = None
+) -> DataFrame:
+    """Clean sales after the data of customers inactive for ``keep_days`` days left the whole stored warehouse.
+
+    A store without raw rows or tables is first filled from the feeds.
+    """
+    store = _store(spark, store_root)
+    if not store.exists(erasure.RAW_WEB):
+        web, pos = feeds.read_feeds(spark, folder)
+        store.publish({erasure.RAW_WEB: web, erasure.RAW_POS: pos})
+    if not store.exists(warehouse.CONFORMED):
+        warehouse.build_warehouse(spark, store.read(erasure.RAW_WEB), store.read(erasure.RAW_POS), store, as_of)
+    left = erasure.erase_inactive_customers(store, as_of, keep_days)
+    if left:
+        raise RuntimeError(f"erased, but table versions of earlier runs may still hold the data; delete them: {left}")
+    return store.read(warehouse.CONFORMED)
+
+
 def quality_report(spark: SparkSession, folder: str, as_of: AsOf = None, store_root: str | None = None) -> DataFrame:
     """The 39 checks evaluated over freshly built silver and gold tables.
 

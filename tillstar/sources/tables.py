@@ -12,7 +12,8 @@ A build stopped part-way leaves only unreferenced version folders, so readers
 keep seeing the previous complete tables, and a rerun commits a complete new
 set. Old versions are kept for readers still using them; retention is left
 to the operator of the store, who can list them with
-:meth:`TableStore.superseded_versions`.
+:meth:`TableStore.superseded_versions`. A job that must leave none of its own
+behind calls :meth:`TableStore.remove_superseded`.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._own: set[str] = set()
 
     def _manifest_path(self) -> str:
         return os.path.join(self.root, _MANIFEST)
@@ -49,6 +51,7 @@ class TableStore:
         """Write ``df`` to a new version folder of table ``name``; not yet visible."""
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = os.path.join(self.root, name, f"version-{stamp}")
+        self._own.add(urlparse(path).path)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -137,6 +140,21 @@ class TableStore:
         in_use = {urlparse(loc).path.rstrip("/") for loc in current}
         return sorted(v for v in found if urlparse(v).path.rstrip("/") not in in_use)
 
+    def remove_superseded(self) -> list[str]:
+        """Delete the superseded versions that this object wrote; returns those of earlier runs, which stay.
+
+        Readers that still use a deleted version fail.
+        """
+        left = []
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for version in self.superseded_versions():
+            if urlparse(version).path not in self._own:
+                left.append(version)
+                continue
+            path = jvm.org.apache.hadoop.fs.Path(version)
+            path.getFileSystem(conf).delete(path, True)
+        return left
+
     def exists(self, name: str) -> bool:
         return name in self.current_locations()
 

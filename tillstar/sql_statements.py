@@ -68,6 +68,7 @@ RELATIONS: dict[str, tuple[str, tuple[str, ...]]] = {
     ),
     "web_csv_roundtrip": ("tillstar.plans", ()),
     "pos_csv_roundtrip": ("tillstar.plans", ()),
+    "customer_data_erasure": ("tillstar.plans", ("conformed_sales",)),
     "mart_date_backfill": ("tillstar.plans", ("daily_channel_performance",)),
     "gold_jdbc_export": (
         "tillstar.plans", ("fact_sales", "dim_customers", "dim_products", "daily_channel_performance")
