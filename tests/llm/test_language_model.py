@@ -60,3 +60,11 @@ def test_pairs_seen_once_count(spark):
     got = language_model.score_documents(spark.createDataFrame([(1, text, "a"), (2, text, "a")], SCHEMA), F.col("doc_id") == 2).filter("held_out").first()
     weight, single = language_model.PAIR_WEIGHT, 1.5 / (51 + 0.5 * 52)  # every word and every pair was seen once
     assert abs(got.score - 51 * math.log10((1 - weight) * single + weight)) < 1e-6
+
+
+def test_no_stored_row_grows_with_the_number_of_documents(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "new_run_folder", lambda spark, purpose: str(tmp_path / purpose))
+    texts = spark.range(500).select(F.col("id").alias("doc_id"), F.format_string("a b w%d", "id").alias("text"))
+    assert language_model.score_documents(texts, F.lit(False), bits=0).count() == 500
+    largest = spark.read.parquet(str(tmp_path / "token-slices")).agg(F.max(F.length("tokens"))).first()[0]
+    assert largest == 4 * 8  # a text's words and its end, 8 bytes each

@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,7 +130,7 @@ def by_chunk(grams: np.ndarray, chunks: int, *others: np.ndarray) -> list[pa.Arr
                                 for x in (grams, *others))]
 
 
-def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+def joined(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     """The values in all rows of a column of bytes."""
     return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
 
@@ -185,40 +186,50 @@ def collect_filter(dealt: DataFrame, chunks: int) -> np.ndarray:
 
 
 def score_by_chunk(rows: DataFrame, dealt: DataFrame, chunks: int, score: Callable, schema: str) -> DataFrame:
-    """``score`` over all rows, with counts from a filter of which each task holds one chunk."""
+    """``score`` over all rows, with counts from a filter of which each task holds one chunk.
+
+    Documents that ask together form a slice. Each keeps a row of its own: Parquet and Arrow hold many
+    rows at once, so a slice in one row would fill an executor's memory.
+    """
     spark, kind = rows.sparkSession, rows.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, part in slices(utf8(batch.column(1)), SLICE_BYTES):
+            for at, part in slices(utf8(batch.column(1)), SLICE_BYTES // 4):
                 tokens, per_text = token_hashes(part)
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), x)
-                         for x in (batch.column(0).slice(at, len(part)), batch.column(2).slice(at, len(part)), pa.array(per_text))]
-                yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *lists, pa.array([tokens.tobytes()], pa.binary())], ["slice", "ids", "held", "sizes", "tokens"])
+                ends = pa.py_buffer((np.r_[0, np.cumsum(per_text)] * tokens.itemsize).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([uuid.uuid4().hex] * len(part)), batch.column(0).slice(at, len(part)), batch.column(2).slice(at, len(part)),
+                    pa.Array.from_buffers(pa.binary(), len(part), [None, ends, pa.py_buffer(tokens)])], ["slice", "id", "held", "tokens"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                tokens = np.frombuffer(data.as_buffer(), np.uint64)
+            names = batch.column(0).to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(np.r_[True, names[1:] != names[:-1]]) if len(names) else []
+            for start, end in zip(starts, [*starts[1:], len(names)], strict=True):
+                tokens = joined(batch.column(1).slice(start, end - start), np.uint64)
                 chunk, grams = by_chunk(np.unique(np.r_[tokens, pair_hashes(tokens)]), chunks)
-                yield pa.RecordBatch.from_arrays([chunk, pa.array([name] * len(chunk)), grams], ["chunk", "slice", "asked"])
+                yield pa.RecordBatch.from_arrays([chunk, pa.array([names[start]] * len(chunk)), grams], ["chunk", "slice", "asked"])
 
     def answer(table: pa.Table) -> pa.Table:
         model = CountFilter(fill(joined(table["grams"], np.uint64), joined(table["levels"], np.uint8)))
         asked = table.select(["slice", "asked"]).filter(table["slice"].is_valid())
-        found = [model.levels(np.frombuffer(x.as_buffer(), np.uint64)).tobytes() for x in asked["asked"]]
-        return pa.table({"slice": asked["slice"], "grams": asked["asked"], "levels": pa.array(found, pa.binary())})
+        found = model.levels(joined(asked["asked"], np.uint64))
+        ends = np.r_[0, np.cumsum(pc.binary_length(asked["asked"]).to_numpy(), dtype=np.int64) // 8].astype(np.int32)
+        levels = pa.Array.from_buffers(pa.binary(), len(asked), [None, pa.py_buffer(ends), pa.py_buffer(found)])
+        return pa.table({"slice": asked["slice"], "grams": asked["asked"], "levels": levels})
 
     def finish(table: pa.Table) -> pa.Table:
         grams, levels = joined(table["grams"], np.uint64), joined(table["levels"], np.uint8)
         order = np.argsort(grams)
         grams, levels = grams[order], levels[order]
         own = table.filter(table["tokens"].is_valid())
-        ids, held, sizes = (own[c][0].values for c in ("ids", "held", "sizes"))
-        return pa.Table.from_batches([score(ids, held, joined(own["tokens"], np.uint64), sizes.to_numpy(), lambda x: levels[np.searchsorted(grams, x)])])
+        sizes = pc.binary_length(own["tokens"]).to_numpy().astype(np.int64) // grams.itemsize
+        ids, held = (own[c].combine_chunks() for c in ("id", "held"))
+        return pa.Table.from_batches([score(ids, held, joined(own["tokens"], np.uint64), sizes, lambda x: levels[np.searchsorted(grams, x)])])
 
     folder = new_run_folder(spark, "token-slices")  # stored, so that a slice keeps its name when a task runs again
-    rows.mapInArrow(cut, f"slice string, ids array<{kind}>, held array<boolean>, sizes array<long>, tokens binary").write.parquet(folder)
+    rows.mapInArrow(cut, f"slice string, id {kind}, held boolean, tokens binary").write.parquet(folder)
     cuts = spark.read.parquet(folder)
     asked = cuts.select("slice", "tokens").mapInArrow(ask, "chunk long, slice string, asked binary")
     answers = (dealt.unionByName(asked, allowMissingColumns=True).groupBy("chunk")
