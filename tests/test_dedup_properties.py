@@ -7,7 +7,7 @@ import datetime as _dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tillstar.operators.dedup import keep_latest
+from tillstar.operators.dedup import keep_latest, ordering_struct
 
 SCHEMA = "id string, day date, landed timestamp_ntz, a string, b int"
 
@@ -49,3 +49,12 @@ def test_hot_key_over_many_partitions(spark):
     got = {r["id"]: tuple(r) for r in keep_latest(df, ["id"], ["day", "landed"]).collect()}
     assert len(got) == 2001
     assert got["HOT"] == tuple(brute_force([r for r in data if r[0] == "HOT"])[0])
+
+
+def test_newest_columns_are_carried_once(spark):
+    rows = spark.createDataFrame([("A", _dt.date(2025, 1, 2), None), ("A", _dt.date(2025, 1, 1), None), ("B", None, _dt.datetime(2025, 1, 1, 0, 0, 0, 7))],
+                                 "id string, day date, landed timestamp_ntz")
+    fields = rows.select(ordering_struct(rows, ["day", "landed"], []).alias("s")).schema["s"].dataType.fieldNames()
+    assert fields == ["n0_known", "n0_key", "n1_known", "n1_key"]
+    got = {tuple(r) for r in keep_latest(rows, ["id"], ["day", "landed"]).collect()}
+    assert got == {("A", _dt.date(2025, 1, 2), None), ("B", None, _dt.datetime(2025, 1, 1, 0, 0, 0, 7))}
