@@ -11,8 +11,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tillstar import jobs, sql_statements
-from tillstar.operators import customers_over_time, forecast, recommendations, reports, resends
+from tests import golden
+from tillstar import jobs, schemas, sql_statements
+from tillstar.operators import customers_over_time, forecast, history, recommendations, reports, resends
 
 T = _dt.datetime
 
@@ -114,3 +115,17 @@ def test_check_history_equals_the_report_of_each_month(spark, data_dir, scratch)
         assert Counter(r[1:] for r in got if r[0] == month) == Counter(con.execute(sql_statements.statement("quality_report")).fetchall())
     assert len(got) == 39 * len(months)
     assert sorted(tuple(r) for r in jobs.quality_check_history(spark, folder, store_root=scratch).collect()) == sorted(got)  # nothing new
+
+
+@pytest.fixture()
+def small_feeds(spark):
+    """Made-up feeds in which one web order landed a second time."""
+    web = [*golden.WEB_ROWS, (*golden.WEB_ROWS[0][:-1], T(2024, 8, 1))]
+    return spark.createDataFrame(web, schemas.WEB_FEED), spark.createDataFrame(golden.POS_ROWS, schemas.POS_FEED)
+
+
+def test_only_orders_that_landed_again_take_part_in_the_timeline(small_feeds, monkeypatch):
+    rows, running = [], history.timeline.running
+    monkeypatch.setattr(history.timeline, "running", lambda landed, *rest: rows.append(landed) or running(landed, *rest))
+    history.conformed_sales_history(*small_feeds)
+    assert [{r[0] for r in landed.select("_key").collect()} for landed in rows] == [{"WEB-1"}, set()]
