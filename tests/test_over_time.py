@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tests import golden
 from tillstar import jobs, schemas, sql_statements
 from tillstar.operators import customers_over_time, forecast, history, recommendations, reports, resends
+from tillstar.plans import check_history
+from tillstar.sources.tables import TableStore
 
 T = _dt.datetime
 
@@ -129,3 +131,10 @@ def test_only_orders_that_landed_again_take_part_in_the_timeline(small_feeds, mo
     monkeypatch.setattr(history.timeline, "running", lambda landed, *rest: rows.append(landed) or running(landed, *rest))
     history.conformed_sales_history(*small_feeds)
     assert [{r[0] for r in landed.select("_key").collect()} for landed in rows] == [{"WEB-1"}, set()]
+
+
+def test_checks_of_a_month_read_stored_gold_columns(spark, small_feeds, scratch):
+    spans = history.conformed_sales_history(*small_feeds)
+    report = check_history._report(TableStore(spark, scratch), spans, _dt.date(2024, 7, 1))
+    stored = {f.split("/")[-3] for f in report.inputFiles()}
+    assert stored == {f"quality_check_history_{t}" for t in ("dim_customers", "dim_products", "gold_daily_channel_performance")}
