@@ -138,3 +138,11 @@ def test_checks_of_a_month_read_stored_gold_columns(spark, small_feeds, scratch)
     report = check_history._report(TableStore(spark, scratch), spans, _dt.date(2024, 7, 1))
     stored = {f.split("/")[-3] for f in report.inputFiles()}
     assert stored == {f"quality_check_history_{t}" for t in ("dim_customers", "dim_products", "gold_daily_channel_performance")}
+
+
+def test_sales_are_cleaned_once(spark, small_feeds, scratch):
+    """Tiers read the clean sales several times, so they take them from storage."""
+    for feed, name in zip(small_feeds, ("web_order_feed", "pos_receipt_feed"), strict=True):
+        feed.write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    tiers = jobs.sale_customer_tiers(spark, scratch)
+    assert tiers.count() and not [f for f in tiers.inputFiles() if "_feed.parquet" in f]
