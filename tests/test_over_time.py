@@ -146,3 +146,12 @@ def test_sales_are_cleaned_once(spark, small_feeds, scratch):
         feed.write.parquet(os.path.join(scratch, f"{name}.parquet"))
     tiers = jobs.sale_customer_tiers(spark, scratch)
     assert tiers.count() and not [f for f in tiers.inputFiles() if "_feed.parquet" in f]
+
+
+def test_forecast_reads_the_known_sales_once(spark, tmp_path):
+    day = _dt.date(2025, 3, 1)
+    sales = spark.createDataFrame([("P", 3, day - _dt.timedelta(days=2)), ("P", 4, day)], "product_id string, quantity int, order_date date")
+    sales.write.parquet(str(tmp_path / "known"))
+    got = forecast.product_demand_forecast(spark.read.parquet(str(tmp_path / "known")), sales, day)
+    assert [tuple(r) for r in got.collect()] == [("P", 3, 3.0, 4)]
+    assert not [f for f in got.inputFiles() if str(tmp_path) in f]

@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.session import new_run_folder
+
 
 def product_demand_forecast(known: DataFrame, fact: DataFrame, start: _dt.date, days: int = 28) -> DataFrame:
     """Units expected of each product in the ``days`` from ``start`` on, beside those that sold before and then.
@@ -20,6 +22,9 @@ def product_demand_forecast(known: DataFrame, fact: DataFrame, start: _dt.date,
     day = F.col("order_date")
     sold = known.where((day < F.lit(start)) & F.col("product_id").isNotNull()).groupBy("product_id").agg(
         units(day >= F.lit(first)).alias("recent_units"), F.sum("quantity").alias("units"))
+    folder = new_run_folder(known.sparkSession, "units-sold")  # one row a product; stored, so that the sales are cleaned once
+    sold.write.parquet(folder)
+    sold = known.sparkSession.read.parquet(folder)
     totals = sold.agg(F.sum("recent_units").alias("recent"), F.sum("units").alias("all")).first()
     rate = (totals["recent"] or 0) / (totals["all"] or 1)
     actual = fact.where((day >= F.lit(start)) & (day < F.lit(last))).groupBy("product_id").agg(F.sum("quantity").alias("actual_units"))
