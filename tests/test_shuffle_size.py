@@ -25,3 +25,12 @@ def test_changed_orders_are_found_without_joins(spark):
     assert "Join" not in _plan(versions)
     signs = {(r["sales_channel"], r["sign"]) for r in versions.collect()}
     assert signs == {("WEB", 1), ("POS", 0)}
+
+
+def test_customer_orders_are_counted_without_a_distinct_aggregate(spark):
+    sales = _sales(spark)
+    expected = sorted(marts.dim_customers(sales).collect())
+    assert sorted(marts.dim_customers(sales, marts.distinct_orders(sales)).collect()) == expected
+    assert sorted(marts.dim_customers(sales, marts.distinct_orders(sales, most=1)).collect()) == expected
+    once = sales.where("sales_channel = 'WEB'").dropDuplicates(["order_id"])
+    assert "distinct" not in _plan(marts.dim_customers(once, marts.distinct_orders(once))).lower()
