@@ -34,3 +34,9 @@ def test_customer_orders_are_counted_without_a_distinct_aggregate(spark):
     assert sorted(marts.dim_customers(sales, marts.distinct_orders(sales, most=1)).collect()) == expected
     once = sales.where("sales_channel = 'WEB'").dropDuplicates(["order_id"])
     assert "distinct" not in _plan(marts.dim_customers(once, marts.distinct_orders(once))).lower()
+
+
+def test_product_orders_are_counted_without_a_distinct_aggregate(spark):
+    sales = _sales(spark)
+    expected = sorted(marts.dim_products(sales).collect())
+    assert sorted(marts.dim_products(sales, marts.distinct_orders(sales)).collect()) == expected
