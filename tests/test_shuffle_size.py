@@ -40,3 +40,9 @@ def test_product_orders_are_counted_without_a_distinct_aggregate(spark):
     sales = _sales(spark)
     expected = sorted(marts.dim_products(sales).collect())
     assert sorted(marts.dim_products(sales, marts.distinct_orders(sales)).collect()) == expected
+
+
+def test_only_keys_with_a_repeated_hash_are_compared(spark):
+    keys = spark.createDataFrame([("a",), ("a",), ("b",), (None,), ("c",), ("c",)], "sales_key string")
+    assert sorted(r[0] for r in quality.with_repeated_hash(keys, "sales_key").collect()) == ["a", "a", "c", "c"]
+    assert quality.with_repeated_hash(keys, "sales_key", most=1).count() == 6
