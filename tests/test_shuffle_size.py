@@ -46,3 +46,8 @@ def test_only_keys_with_a_repeated_hash_are_compared(spark):
     keys = spark.createDataFrame([("a",), ("a",), ("b",), (None,), ("c",), ("c",)], "sales_key string")
     assert sorted(r[0] for r in quality.with_repeated_hash(keys, "sales_key").collect()) == ["a", "a", "c", "c"]
     assert quality.with_repeated_hash(keys, "sales_key", most=1).count() == 6
+
+
+def test_purchases_are_not_copied_per_filter_choice_before_the_window(spark):
+    plan = _plan(customers_over_time.daily_customer_returns(marts.fact_sales(_sales(spark))))
+    assert "Generate" in plan and "Generate" not in plan[plan.index("Window"):]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar import config
@@ -38,11 +38,20 @@ def daily_customer_returns(fact: DataFrame) -> DataFrame:
     lies before the range. So these small rows answer any range exactly, see :func:`unique_customers`.
     """
     days = fact.select("customer_id", "order_date", "sales_channel", "country").distinct()
-    choice = lambda c: F.explode(F.array(F.lit(config.ALL), F.col(c))).alias(c)
-    chosen = days.select("customer_id", "order_date", choice("sales_channel"), "country").select(
-        "customer_id", "order_date", "sales_channel", choice("country")).distinct()
-    before = F.lag("order_date").over(Window.partitionBy("customer_id", "sales_channel", "country").orderBy("order_date"))
-    return chosen.withColumn("previous_date", before).groupBy("sales_channel", "country", "order_date", "previous_date").agg(
+    # Each choice looks back over the same rows, dealt out once by customer; copying them per choice would take four times the memory.
+    days = days.repartition("customer_id")
+
+    def purchase(*chosen: str) -> Column:
+        before = F.lag("order_date").over(Window.partitionBy("customer_id", *chosen).orderBy("order_date"))
+        choice = [(F.col(c) if c in chosen else F.lit(config.ALL)).alias(c) for c in ("sales_channel", "country")]
+        return F.struct(*choice, "order_date", before.alias("previous_date"))
+
+    choices = [("sales_channel", "country"), ("sales_channel",), ("country",), ()]
+    purchases = days.select(*[purchase(*c).alias(f"p{i}") for i, c in enumerate(choices)])
+    purchases = purchases.select(F.explode(F.array(*purchases.columns)).alias("p")).select("p.*")
+    # Further purchases of a day look back to that day itself.
+    first_of_day = F.coalesce(F.col("previous_date") != F.col("order_date"), F.lit(True))
+    return purchases.where(first_of_day).groupBy("sales_channel", "country", "order_date", "previous_date").agg(
         F.count("*").alias("customers"))
 
 
