@@ -67,3 +67,10 @@ def test_files_without_landing_time_build_the_warehouse(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     fact = build_warehouse_from_csv(spark, web, pos, store, golden.AS_OF)
     assert fact.count() == marts.fact_sales(cleansing.conformed_from_raw(golden.web_feed(spark), golden.pos_feed(spark), golden.AS_OF)).count() > 0
+
+
+def test_compressed_export_reads_back_the_same(spark, scratch):
+    web = golden.web_feed(spark)
+    csv.write_csv(web, f"{scratch}/web", compression="gzip")
+    assert all(f.endswith(".csv.gz") for f in spark.read.text(f"{scratch}/web").inputFiles())
+    assert Counter(csv.read_web_csv(spark, f"{scratch}/web").collect()) == Counter(web.collect())

@@ -29,8 +29,10 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, whole_seconds: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
-    """Write ``df`` as a folder of headered CSV files.
+def write_csv(
+    df: DataFrame, path: str, whole_seconds: tuple[str, ...] = (), mode: str = "errorifexists", compression: str = "none"
+) -> None:
+    """Write ``df`` as a folder of headered CSV files, compressed if asked (``gzip``).
 
     Timestamps are written with six decimals, those of ``whole_seconds``
     without. Their text comes from a plain cast: a date pattern would read a
@@ -45,7 +47,7 @@ def write_csv(df: DataFrame, path: str, whole_seconds: tuple[str, ...] = (), mod
             cols.append((seconds if field.name in whole_seconds else micros).alias(field.name))
         else:
             cols.append(F.col(field.name))
-    df.select(*cols).write.mode(mode).options(**_COMMON).csv(path)
+    df.select(*cols).write.mode(mode).options(**_COMMON).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, empty_as_null: bool = False) -> DataFrame:
