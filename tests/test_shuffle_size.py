@@ -27,6 +27,16 @@ def test_changed_orders_are_found_without_joins(spark):
     assert signs == {("WEB", 1), ("POS", 0)}
 
 
+def test_a_batch_needs_one_aggregate_for_its_newest_rows_and_their_changes(spark):
+    web = golden.web_feed(spark)
+    earlier, new = web.where("order_id <> 'WEB-2'"), web.where("order_id <> 'WEB-1'")
+    versions = cleansing.web_versions(earlier, new)
+    assert _plan(versions).count("Aggregate") == 1
+    sent = versions.where("sent").select("after.*")
+    assert sorted(map(str, sent.collect())) == sorted(map(str, cleansing.dedup_web(new).collect()))
+    assert {r["order_id"] for r in versions.where("NOT sent").select("after.order_id").collect()} == {"WEB-1"}
+
+
 def test_customer_orders_are_counted_without_a_distinct_aggregate(spark):
     sales = _sales(spark)
     expected = sorted(marts.dim_customers(sales).collect())
