@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from tillstar.sources.partitioned import PartitionedTables
 from tillstar.sources.tables import TableStore
 
 
@@ -33,3 +36,10 @@ def test_superseded_versions_are_listed_not_deleted(spark, scratch):
     old = store.superseded_versions()
     assert len(old) == 1 and old[0].endswith(first.rsplit("/", 1)[-1])
     assert spark.read.parquet(first).first()["x"] == 1
+
+
+def test_parts_are_stored_compressed_with_zstd(spark, scratch):
+    tables = PartitionedTables(spark, scratch)
+    path = tables.write("t", spark.range(3).withColumn("part", F.lit(0)), scratch)
+    files = spark.read.parquet(path).inputFiles()
+    assert files and all(".zstd." in f for f in files)
