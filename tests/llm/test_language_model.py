@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +69,20 @@ def test_no_stored_row_grows_with_the_number_of_documents(spark, monkeypatch, tm
     assert language_model.score_documents(texts, F.lit(False), bits=0).count() == 500
     largest = spark.read.parquet(str(tmp_path / "token-slices")).agg(F.max(F.length("tokens"))).first()[0]
     assert largest == 4 * 8  # a text's words and its end, 8 bytes each
+
+
+def test_misses_and_frequent_words_take_few_probes(monkeypatch):
+    # Made-up n-grams; half of them are in the filter, at levels of up to 40.
+    grams = np.arange(1, 60_001, dtype=np.uint64)
+    held, levels = grams[:30_000], np.r_[np.full(100, 40), np.ones(29_900)].astype(np.uint8)
+    data = language_model.fill(held, levels)
+    read = []
+    plain = language_model.CountFilter._set
+    monkeypatch.setattr(language_model.CountFilter, "_set", lambda self, at: read.append(len(at)) or plain(self, at))
+    found = language_model.CountFilter(data).levels(grams)
+    assert (found[:30_000] >= levels).all() and (found[30_000:] == 0).mean() > 0.99
+    assert sum(read) < 1.1 * (4 * levels.sum(dtype=int) + 60_000)
+    model = language_model.CountFilter(data, held[:100])
+    read.clear()
+    assert (model.levels(grams) == found).all() and (model.levels(held[:100]) == found[:100]).all()
+    assert sum(read) < 1.1 * (4 * 29_900 + 60_000)

@@ -78,42 +78,83 @@ def chunk_of(grams: np.ndarray, chunks: int) -> np.ndarray:
     return ((mixed(grams) >> np.uint64(32)) * np.uint64(chunks) >> np.uint64(32)).astype(np.int64)
 
 
-def places(grams: np.ndarray, level: int | np.ndarray) -> np.ndarray:
-    """The bits of each n-gram's entry for a level, inside its chunk."""
-    h = mixed(grams + np.asarray(level, np.uint64) * MIX)
-    one, two = mixed(h + MIX), mixed(h ^ MIX) | np.uint64(1)
-    return ((one[:, None] + two[:, None] * np.arange(PROBES, dtype=np.uint64)) & np.uint64(CHUNK_BITS - 1)).astype(np.int64)
+def entry(grams: np.ndarray, level: int | np.ndarray) -> np.ndarray:
+    """The hash of each n-gram's entry for a level."""
+    return mixed(grams + np.asarray(level, np.uint64) * MIX)
+
+
+def first_place(entries: np.ndarray) -> np.ndarray:
+    """The first bit of each entry, to be cut to its chunk."""
+    return mixed(entries + MIX)
+
+
+def next_step(entries: np.ndarray) -> np.ndarray:
+    """How far each entry's bits lie apart."""
+    return mixed(entries ^ MIX) | np.uint64(1)
+
+
+def in_chunk(places: np.ndarray) -> np.ndarray:
+    return (places & np.uint64(CHUNK_BITS - 1)).astype(np.int64)
 
 
 def fill(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The bytes of a chunk with these n-grams."""
     bits = np.zeros(CHUNK_BITS, bool)
     step = np.arange(levels.sum(dtype=np.int64)) - np.repeat(np.cumsum(levels, dtype=np.int64) - levels, levels) + 1
-    bits[places(np.repeat(grams, levels), step)] = True
+    entries = entry(np.repeat(grams, levels), step)
+    place, apart = first_place(entries), next_step(entries)
+    for _ in range(PROBES):
+        bits[in_chunk(place)] = True
+        place = place + apart
     return np.packbits(bits, bitorder="little")
 
 
 class CountFilter:
-    """Reads counts from the bytes of all chunks, or from one chunk for the n-grams that belong there."""
+    """Reads counts from the bytes of all chunks, or from one chunk for the n-grams that belong there.
 
-    def __init__(self, data: np.ndarray):
-        self.data = data
+    Frequent n-grams take many probes and stand in most texts, so the levels of those in ``often`` are read once.
+    """
+
+    def __init__(self, data: np.ndarray, often: np.ndarray | None = None):
+        self.data, self.often = data, None
+        if often is not None and len(often):
+            often = np.sort(often)
+            self.kept = self.levels(often)
+            self.often = often
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         return np.concatenate([self._levels(grams[i : i + AT_ONCE]) for i in range(0, max(len(grams), 1), AT_ONCE)])
 
     def _levels(self, grams: np.ndarray) -> np.ndarray:
+        if self.often is None:
+            return self._probe(grams)
+        place = np.minimum(np.searchsorted(self.often, grams), len(self.often) - 1)
+        found, others = self.kept[place], np.flatnonzero(self.often[place] != grams)
+        found[others] = self._probe(grams[others])
+        return found
+
+    def _probe(self, grams: np.ndarray) -> np.ndarray:
         found, alive = np.zeros(len(grams), np.uint8), np.arange(len(grams))
         start = chunk_of(grams, len(self.data) * 8 // CHUNK_BITS) * CHUNK_BITS
         for level in range(1, len(LEVELS) + 1):
-            at = start[alive, None] + places(grams[alive], level)
-            hit = (self.data[at >> 3] >> (at & 7).astype(np.uint8) & 1).all(axis=1)
-            alive = alive[hit]
-            if not len(alive):
+            entries = entry(grams, level)
+            place = first_place(entries)
+            # Most misses show at the first bit, so only its hits are probed further.
+            hit = np.flatnonzero(self._set(start + in_chunk(place)))
+            place, apart, held = place[hit], next_step(entries[hit]), np.ones(len(hit), bool)
+            for _ in range(PROBES - 1):
+                place = place + apart
+                held &= self._set(start[hit] + in_chunk(place))
+            hit = hit[held]
+            if not len(hit):
                 break
+            alive, grams, start = alive[hit], grams[hit], start[hit]
             found[alive] = level
         return found
 
+    def _set(self, at: np.ndarray) -> np.ndarray:
+        return (self.data[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
 
 def counts_at(levels: np.ndarray) -> np.ndarray:
     """The middle of the counts that share each level."""
@@ -282,7 +323,7 @@ def score_documents(documents: DataFrame, held_out, bits: int = SHARED_BITS) ->
               "base_score double, score double, rare array<long>")
     dealt = deal_counts(counts, chunks)
     if chunks * CHUNK_BITS <= bits:
-        shared = spark.sparkContext.broadcast(CountFilter(collect_filter(dealt, chunks)))
+        shared = spark.sparkContext.broadcast(CountFilter(collect_filter(dealt, chunks), np.array([gram for gram, _ in top], np.int64).view(np.uint64)))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
