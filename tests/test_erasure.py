@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -64,6 +65,17 @@ def test_no_trace_is_left_and_figures_stay(spark, data_dir, scratch, monkeypatch
     assert tuple(store.read(warehouse.CONFORMED).agg(F.count("*"), F.sum("quantity"), F.sum("total_amount")).first()) == before
 
 
+def test_only_sales_of_guests_are_looked_up_in_the_raw_rows(spark):
+    # Made-up sales: "a" has a newer guest row, "b" was a guest's before someone signed in, "c" landed late.
+    raw = "order_id string, customer_id string, order_date date, landed_at timestamp_ntz"
+    rows = [("a", "C1", 1, 1), ("a", None, 2, 2), ("b", None, 1, 1), ("b", "C2", 2, 2), ("c", None, 1, 9)]
+    web = spark.createDataFrame([(o, c, dt.date(2025, 1, d), dt.datetime(2025, 1, n)) for o, c, d, n in rows], raw)
+    silver = spark.createDataFrame([("a", "CUST-GUEST"), ("b", "C2"), ("c", "CUST-GUEST")], "order_id string, customer_id string")
+    guest = F.coalesce("customer_id", F.lit("CUST-GUEST")) == "CUST-GUEST"
+    marked = erasure.with_old_guests(silver, web, guest, F.col("landed_at") < F.lit("2025-01-05").cast("timestamp_ntz"))
+    assert sorted(map(tuple, marked.select("order_id", "_old").collect())) == [("a", True), ("b", None), ("c", None)]
+
+
 def test_versions_of_earlier_runs_are_reported_not_deleted(spark, scratch):
     rows = spark.range(3)
     TableStore(spark, scratch).publish_table(rows, "t")
